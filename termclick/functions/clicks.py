@@ -27,27 +27,26 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def line_fields(line: str | Column) -> Column:
-    """The tab-separated fields of a line after removing all trailing tabs.
+def is_valid_line(line: str | Column) -> Column:
+    """True when a line has a query and a URL field.
 
-    Removing trailing tabs first gives the field count that decides validity:
-    ``q<TAB>`` has one field and is malformed, ``q<TAB><TAB>x`` has three.
+    The rule: remove all trailing tabs, split at every tab, and require at
+    least two fields.  That holds exactly when some tab is directly followed
+    by a character other than a tab, which one short pattern tests without
+    building the field list.  A null line is malformed.
     """
-    stripped = F.regexp_replace(_col(line), r"\t+\z", "")
-    return F.split(stripped, "\t", -1)
+    return F.coalesce(_col(line).rlike("\t[^\t]"), F.lit(False))
 
 
-def is_valid_line(fields: str | Column) -> Column:
-    """True when a line split by :func:`line_fields` has a query and a URL field.
+def line_field(line: str | Column, index: int) -> Column:
+    """Field ``index`` (0-based) of a tab-separated line, '' when absent.
 
-    A null line has no fields and is malformed.
+    Uses a literal split (no regular expression).  For a valid line the
+    query (0) and URL (1) fields are the same as after removing trailing
+    tabs; later fields are only read through exact-form checks, for which
+    trailing empty fields do not matter.
     """
-    return F.coalesce(F.size(_col(fields)) >= 2, F.lit(False))
-
-
-def field(fields: str | Column, index: int) -> Column:
-    """Field ``index`` (0-based) of the split line, null when absent."""
-    return F.get(_col(fields), index)
+    return F.split_part(_col(line), F.lit("\t"), F.lit(index + 1))
 
 
 def host_of(url: str | Column) -> Column:

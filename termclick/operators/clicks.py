@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termclick.functions.clicks import click_time_of, field, host_of, is_valid_line, line_fields
+from termclick.functions.clicks import click_time_of, host_of, is_valid_line, line_field
 from termclick.functions.text import distinct_term_array
 from termclick.operators.terms import _ranked
 
@@ -34,10 +34,9 @@ def _line_col(lines: DataFrame, line_col: str | None) -> str:
     return "line" if "line" in lines.columns else "value"
 
 
-def with_fields(lines: DataFrame, line_col: str | None = None) -> DataFrame:
-    """Add ``_fields`` (the split line) and ``_valid`` (has query and URL)."""
-    col = _line_col(lines, line_col)
-    return lines.withColumn("_fields", line_fields(col)).withColumn("_valid", is_valid_line("_fields"))
+def with_validity(lines: DataFrame, line_col: str | None = None) -> DataFrame:
+    """Add ``_valid``: whether the line has a query and a URL field."""
+    return lines.withColumn("_valid", is_valid_line(_line_col(lines, line_col)))
 
 
 def _malformed_message(lines: DataFrame) -> Column:
@@ -59,20 +58,19 @@ def parsed_clicks(lines: DataFrame, line_col: str | None = None, on_malformed: s
     if on_malformed not in (FAIL, DROP):
         raise ValueError(f"on_malformed must be '{FAIL}' or '{DROP}'")
     col = _line_col(lines, line_col)
-    df = with_fields(lines, col)
+    df = with_validity(lines, col)
+    line = F.col(col)
     if on_malformed == FAIL:
-        df = df.withColumn(
-            "_fields", F.when(F.col("_valid"), F.col("_fields")).otherwise(F.raise_error(_malformed_message(lines)))
-        )
+        line = F.when(F.col("_valid"), line).otherwise(F.raise_error(_malformed_message(lines)))
     else:
         df = df.where("_valid")
     keep = [c for c in lines.columns if c != col]
     return df.select(
         *keep,
-        field("_fields", 0).alias("query"),
-        field("_fields", 1).alias("url"),
-        host_of(field("_fields", 1)).alias("host"),
-        click_time_of(field("_fields", 2)).alias("click_time"),
+        line_field(line, 0).alias("query"),
+        line_field(line, 1).alias("url"),
+        host_of(line_field(line, 1)).alias("host"),
+        click_time_of(line_field(line, 2)).alias("click_time"),
     )
 
 
@@ -84,7 +82,7 @@ def parse_clicks(lines: DataFrame, line_col: str | None = None, on_malformed: st
 def malformed_click_lines(lines: DataFrame, line_col: str | None = None) -> DataFrame:
     """The lines that have no query and URL field: ``log_file, line_no, line``."""
     col = _line_col(lines, line_col)
-    return with_fields(lines, col).where(~F.col("_valid")).select(
+    return with_validity(lines, col).where(~F.col("_valid")).select(
         "log_file", "line_no", F.col(col).alias("line")
     )
 
@@ -98,13 +96,11 @@ def host_query_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks per ``(host, query)``, repeated rows counted each time.
 
     ``clicks`` has ``host`` and ``query`` columns (for example from
-    :func:`parsed_clicks`); rows with a null host or query are left out.
+    :func:`parsed_clicks`, which never gives nulls).  Spark combines counts
+    within each task before the shuffle, so a hot host moves one row per
+    task and query, not one per click.
     """
-    return (
-        clicks.where(F.col("host").isNotNull() & F.col("query").isNotNull())
-        .groupBy("host", "query")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-    )
+    return clicks.groupBy("host", "query").agg(F.count(F.lit(1)).alias("clicks"))
 
 
 def _first_per_group(df: DataFrame, group: list[str], order: list[Column], n: int = 1) -> DataFrame:

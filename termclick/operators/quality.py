@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termclick.functions.clicks import click_time_of, field, file_hour_of, host_of
-from termclick.operators.clicks import parsed_clicks, with_fields
+from termclick.functions.clicks import click_time_of, file_hour_of, host_of, line_field
+from termclick.operators.clicks import _line_col, parsed_clicks, with_validity
 from termclick.sources.archive import (
     DEFAULT_BYTES_PER_TASK,
     STATUS_CORRUPT,
@@ -73,12 +73,13 @@ def damaged_records(
 
 def click_log_validation(lines: DataFrame, line_col: str | None = None) -> DataFrame:
     """Per log file: ``rows``, ``malformed``, ``empty_query``, ``empty_host`` and ``untimed`` lines."""
-    fields = with_fields(lines, line_col)
+    col = _line_col(lines, line_col)
+    checked = with_validity(lines, col)
     valid = F.col("_valid")
-    query = field("_fields", 0)
-    host = host_of(field("_fields", 1))
-    timed = click_time_of(field("_fields", 2)).isNotNull()
-    return fields.groupBy("log_file").agg(
+    query = line_field(col, 0)
+    host = host_of(line_field(col, 1))
+    timed = click_time_of(line_field(col, 2)).isNotNull()
+    return checked.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~valid).alias("malformed"),
         F.count_if(valid & (query == "")).alias("empty_query"),

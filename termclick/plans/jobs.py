@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termclick.functions.clicks import click_time_of, host_of
+from termclick.functions.clicks import click_time_of, host_of, line_field
 from termclick.functions.text import crawl_of
 from termclick.operators import clicks as C
 from termclick.operators.terms import document_frequency
@@ -62,12 +62,11 @@ def _counts_with_malformed_tally(lines: DataFrame) -> DataFrame:
     The tally row also names the first malformed line's file, so a job can
     fail with a useful message without reading its input twice.
     """
-    fields = C.with_fields(lines)
+    checked = C.with_validity(lines, "value")
     valid = F.col("_valid")
-    url = F.get("_fields", 1)
-    keyed = fields.select(
-        F.when(valid, host_of(url)).alias("host"),
-        F.when(valid, F.get("_fields", 0)).alias("query"),
+    keyed = checked.select(
+        F.when(valid, host_of(line_field("value", 1))).alias("host"),
+        F.when(valid, line_field("value", 0)).alias("query"),
         F.when(~valid, F.col("log_file")).alias("_bad_file"),
     )
     return keyed.groupBy("host", "query").agg(
@@ -165,17 +164,16 @@ def click_log_ingest(spark: SparkSession, lines: DataFrame, target: str, quarant
     partition column.  Returns the click table read back.
     """
     require_new_output(spark, target, quarantine)
-    fields = C.with_fields(lines)
-    f = F.col("_fields")
+    checked = C.with_validity(lines, "line")
     valid = F.col("_valid")
-    tagged = fields.select(
+    tagged = checked.select(
         F.when(valid, F.lit("clicks")).otherwise(F.lit("quarantine")).alias("_kind"),
         "log_file",
         "line_no",
-        F.when(valid, F.get(f, 0)).alias("query"),
-        F.when(valid, F.get(f, 1)).alias("url"),
-        F.when(valid, host_of(F.get(f, 1))).alias("host"),
-        F.when(valid, click_time_of(F.get(f, 2))).alias("click_time"),
+        F.when(valid, line_field("line", 0)).alias("query"),
+        F.when(valid, line_field("line", 1)).alias("url"),
+        F.when(valid, host_of(line_field("line", 1))).alias("host"),
+        F.when(valid, click_time_of(line_field("line", 2))).alias("click_time"),
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
         F.when(~valid, F.col("line")).alias("line"),
     )
