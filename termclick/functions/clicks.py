@@ -17,7 +17,6 @@ HOST_PATTERN = r"^(?:[^:/?#]+:)?/?/?([^/?#]*)"
 
 # A click time is exactly YYYY-MM-DDTHH:MM:SSZ, a UTC time.
 CLICK_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-CLICK_TIME_PARTS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})Z$"
 
 # A log file path names the hour its collector wrote it: clicklog/YYYY-MM-DD/HH/...
 FILE_HOUR_PATTERN = r"(?:^|/)([0-9]{4})-([0-9]{2})-([0-9]{2})/([0-9]{2})/[^/]*$"
@@ -63,10 +62,12 @@ def click_time_of(text: str | Column) -> Column:
     """
     t = _col(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, CLICK_TIME_PARTS, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        # The form is fixed-width, so once it matches, every part sits at a
+        # known position.
+        return F.substring(t, start, length).cast("int")
 
-    built = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
+    built = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
     return F.when(t.rlike(CLICK_TIME_PATTERN), built)
 
 

@@ -14,7 +14,7 @@ from termclick.functions.text import crawl_of
 from termclick.operators import clicks as C
 from termclick.operators.terms import document_frequency
 from termclick.session import checkpoint_dir
-from termclick.sources.archive import DEFAULT_BYTES_PER_TASK, read_archive, read_archive_files
+from termclick.sources.archive import DEFAULT_BYTES_PER_TASK, check_indexes, read_archive, read_archive_files
 from termclick.sources.textio import read_click_log, read_tsv, write_tsv
 
 TERM_SCHEMA = "term string, doc_freq bigint"
@@ -140,6 +140,7 @@ def archive_to_table(
     input covers (dynamic partition overwrite), so nothing is added twice.
     A data file without an index fails before anything is written.
     """
+    check_indexes(data_files, index_files)
     records = read_archive(data_files, index_files, bytes_per_task)
     table = records.select(crawl_of("path").alias("crawl"), "path", "record_no", "status", "text")
     # Written straight from the reading tasks: no shuffle of document text.

@@ -195,6 +195,10 @@ def _plan_chunk_batches(bytes_per_task: int):
                     cols["start"].append(int(offsets[s]))
                     cols["end"].append(int(offsets[e - 1] + lengths[e - 1]))
                     cols["lengths"].append(content[4 * s : 4 * e])
+                if not cols["chunk_no"]:
+                    # An empty index still marks its data file as indexed.
+                    for key, value in (("chunk_no", 0), ("first", 0), ("start", 0), ("end", 0), ("lengths", b"")):
+                        cols[key].append(value)
                 if cols["chunk_no"]:
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -256,7 +260,8 @@ def plan_archive_chunks(index_files: DataFrame, bytes_per_task: int = DEFAULT_BY
     """One row per chunk of about ``bytes_per_task`` compressed bytes, on record boundaries.
 
     ``lengths`` holds the chunk's own index entries, so a chunk can be decoded
-    without the rest of its index.
+    without the rest of its index.  An empty index gives one empty chunk, so
+    every index file has at least one row.
     """
     if bytes_per_task <= 0:
         raise ValueError("bytes_per_task must be positive")
@@ -419,20 +424,24 @@ def _read_archive_with_bytes(
     data_files: DataFrame, index_files: DataFrame, bytes_per_task: int, require_index: bool = True
 ) -> DataFrame:
     spark = data_files.sparkSession
-    if require_index:
-        total = check_indexes(data_files, index_files)
-    else:
-        total = missing_index_summary(data_files, index_files)[2]
+    total = data_files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
     chunks = plan_archive_chunks(index_files, bytes_per_task)
-    data = data_files.select(
-        "path", F.col("length").alias("file_length"), "content"
-    )
+    data = data_files.select("path", F.col("length").alias("file_length"), "content")
     # The chunk table is index-sized; Spark broadcasts it when it is small
     # enough (checked at run time by adaptive execution) and otherwise
-    # joins by path.  Only the chunk's byte range is kept from the content.
-    sliced = chunks.join(data, "path").select(
+    # joins by path.  Every indexed data file matches at least one chunk, so
+    # a data file left without a match has no index: that fails the read,
+    # naming the file, within the same job.
+    if require_index:
+        joined = data.join(chunks, "path", "left")
+        missing = F.raise_error(F.concat(F.lit("archive data file has no index: "), F.col("path")))
+        chunk_no = F.coalesce(F.col("chunk_no"), missing.cast("bigint")).alias("chunk_no")
+    else:
+        joined = data.join(chunks, "path")
+        chunk_no = F.col("chunk_no")
+    sliced = joined.select(
         "path",
-        "chunk_no",
+        chunk_no,
         "first_record_no",
         "start",
         "end",
@@ -444,7 +453,7 @@ def _read_archive_with_bytes(
             F.greatest(F.lit(0), F.least("end", "file_length") - F.col("start")).cast("int"),
         ).alias("data"),
     )
-    spread = sliced.repartition(_task_count(spark, total, bytes_per_task), "path", "chunk_no")
+    spread = sliced.repartition(_task_count(spark, int(total), bytes_per_task), "path", "chunk_no")
     return spread.mapInArrow(_inflate_chunk_rows, RECORD_SCHEMA)
 
 
@@ -474,7 +483,8 @@ def read_archive(
     before the record does, 'corrupt' unless the record is exactly one
     complete zlib stream, and 'ok' otherwise; ``text`` is null unless 'ok'.
 
-    Raises :class:`MissingIndexError` naming a data file without an index.
+    A data file without an index makes the read fail with an error naming
+    it (call :func:`check_indexes` first to fail before any work starts).
     ``bytes_per_task`` sets how many compressed bytes one task decodes; it
     never changes the result.
     """

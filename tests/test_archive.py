@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from termclick.operators.terms import document_frequency
 from termclick.sources.archive import (
     MissingIndexError,
+    check_indexes,
     index_summary,
     inflate_record,
     read_archive,
@@ -92,9 +93,16 @@ def test_empty_archive_gives_no_rows(spark):
 
 
 def test_missing_index_is_an_error_naming_the_file(spark):
-    data, index = archive_tables(spark, {"x.z": (DATA, INDEX), "lonely.z": (DATA, None)})
+    data, index = archive_tables(spark, {"x.z": (DATA, INDEX), "lonely.z": (DATA, None), "e.z": (b"", b"")})
     with pytest.raises(MissingIndexError, match="lonely.z"):
-        read_archive(data, index)
+        check_indexes(data, index)
+    with pytest.raises(Exception, match="no index: lonely.z"):
+        read_archive(data, index).collect()
+
+
+def test_empty_index_is_not_missing(spark):
+    data, index = archive_tables(spark, {"x.z": (DATA, INDEX), "e.z": (b"", b"")})
+    assert read_archive(data, index).count() == 3
 
 
 def test_large_inflation_is_read_whole(spark):
