@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from termclick.operators import clicks as C
 from termclick.operators import graph, quality, terms
 from termclick.operators.clustering import document_clusters as _document_clusters
-from termclick.plans import jobs
+from termclick.plans import incremental, jobs
 from termclick.session import checkpoint_dir
 from termclick.sources import archive
 from termclick.sources.tables import archive_tables, click_log_table
@@ -255,3 +255,14 @@ def write_tsv_round_trip(spark: SparkSession, folder: str, num_files: int | None
 def click_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     target = new_output_folder(spark, "clicks")
     return jobs.click_log_ingest(spark, lines(spark, folder), target, target + "-quarantine")
+
+
+def document_frequency_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the stored archives crawl by crawl to a new term table; return the final table."""
+    data, index = archive_tables(spark, folder)
+    return incremental.document_frequency_incremental(spark, data, index, new_output_folder(spark, "terms"))
+
+
+def best_query_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the stored click log batch by batch (by ingestion time); return the final best queries."""
+    return incremental.best_query_incremental(spark, lines(spark, folder), new_output_folder(spark, "best"))

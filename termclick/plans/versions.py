@@ -1,0 +1,88 @@
+"""Keyed tables updated batch by batch, each batch applied exactly once.
+
+Spark's built-in parquet tables have no atomic merge, so an updated table is
+written as a new immutable version in a fresh folder, and the update becomes
+visible only when a small commit entry naming that folder and the batch is
+created (an atomic create-if-absent on the file system).  Consequences:
+
+* a batch whose commit entry exists is never applied again;
+* a stop at any point before the commit leaves only an unused folder, and
+  the batch is simply applied again on resume;
+* readers always see a complete version.
+
+Each version is a full copy of the (small, key-aggregated) table, written
+from a Spark job, so the update runs on the executors and the new version
+cuts the lineage of the previous ones.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+LOG = "_commits"
+
+
+class VersionedTable:
+    """A table under ``root`` made of committed parquet versions."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    # -- commit log -------------------------------------------------------
+
+    def _entries(self) -> list[dict]:
+        log = self._path(f"{self.root}/{LOG}")
+        if not self._fs.exists(log):
+            return []
+        entries = []
+        for status in self._fs.listStatus(log):
+            name = status.getPath().getName()
+            if not name.endswith(".json"):
+                continue
+            stream = self._fs.open(status.getPath())
+            try:
+                text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            entries.append(json.loads(text))
+        return sorted(entries, key=lambda e: e["version"])
+
+    def applied(self) -> set[str]:
+        """Keys of all committed batches."""
+        return {e["batch"] for e in self._entries()}
+
+    def latest(self) -> dict | None:
+        entries = self._entries()
+        return entries[-1] if entries else None
+
+    def read(self, schema: str) -> DataFrame:
+        """The latest committed version (empty with ``schema`` before the first commit)."""
+        head = self.latest()
+        if head is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(head["folder"])
+
+    def commit(self, df: DataFrame, batch: str) -> bool:
+        """Write ``df`` as the next version for ``batch``; False if the batch was already committed."""
+        entries = self._entries()
+        if any(e["batch"] == batch for e in entries):
+            return False
+        version = entries[-1]["version"] + 1 if entries else 0
+        folder = f"{self.root}/versions/{version:010d}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder)
+        entry = json.dumps({"version": version, "batch": batch, "folder": folder})
+        target = self._path(f"{self.root}/{LOG}/{version:010d}.json")
+        out = self._fs.create(target, False)
+        try:
+            out.write(bytearray(entry.encode("utf-8")))
+        finally:
+            out.close()
+        return True
