@@ -263,8 +263,14 @@ def query_term_clicks(clicks: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_queries_per_host(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct queries per host (HyperLogLog++), as a double."""
-    return clicks.groupBy("host").agg(
-        F.approx_count_distinct("query", rsd).cast("double").alias("distinct_queries")
-    )
+def approx_distinct_queries_per_host(clicks: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated number of distinct queries per host, as a double.
+
+    A HyperLogLog sketch (Apache DataSketches) per host, combined across
+    tasks before the shuffle: about 0.8% relative standard error at
+    ``lg_config_k=14``, and exact for small query sets.
+    """
+    # The sketch ignores empty strings; a fixed prefix keeps queries distinct
+    # and lets the empty query count like any other.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("q"), F.col("query")), lg_config_k)
+    return clicks.groupBy("host").agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_queries"))

@@ -164,11 +164,15 @@ def write_inverted_index(index: DataFrame, path: str, buckets: int = 64) -> None
     )
 
 
-def approx_distinct_terms(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated vocabulary size (HyperLogLog++), as ``distinct_terms`` double."""
-    return document_terms(records).agg(
-        F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms")
-    )
+def approx_distinct_terms(records: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated vocabulary size, as ``distinct_terms`` double.
+
+    Uses a HyperLogLog sketch (Apache DataSketches) built per task and merged:
+    with ``lg_config_k=16`` the relative standard error is about 0.4%, and
+    memory stays at one 64 KB sketch per task whatever the vocabulary size.
+    """
+    sketch = F.hll_sketch_agg("term", lg_config_k)
+    return document_terms(records).agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_terms"))
 
 
 def approx_top_terms(records: DataFrame, n: int = 100) -> DataFrame:

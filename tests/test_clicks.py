@@ -174,3 +174,10 @@ def test_query_terms(spark):
     )
     got = rows(C.query_term_clicks(df))
     assert got == [("red", 3, 2), ("shoes", 3, 2)]
+
+
+def test_approx_distinct_queries_counts_the_empty_query(spark):
+    df = spark.createDataFrame(
+        [("h", ""), ("h", ""), ("k", ""), ("k", "a"), ("k", "b")], "host string, query string"
+    )
+    assert rows(C.approx_distinct_queries_per_host(df)) == [("h", 1.0), ("k", 3.0)]
