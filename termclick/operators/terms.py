@@ -137,27 +137,63 @@ def vocabulary_growth(records: DataFrame) -> DataFrame:
     )
 
 
-def inverted_index(records: DataFrame) -> DataFrame:
-    """For every term, ``doc_freq`` and ``postings``: its documents sorted by path, then record_no."""
+def inverted_index_blocks(records: DataFrame) -> DataFrame:
+    """The inverted index in bounded blocks: one row per term and archive.
+
+    Columns: ``term``, ``path``, ``record_nos`` (ascending) and ``n``.  A
+    block never holds more than one archive's records, however common the
+    term, and grouping by (term, path) spreads a common term over many tasks.
+    Blocks of a term, taken in path order, list its documents in index order.
+    """
     return (
         document_terms(records)
-        .groupBy("term")
-        .agg(
-            F.count(F.lit(1)).alias("doc_freq"),
-            F.sort_array(F.collect_list(F.struct("path", "record_no"))).alias("postings"),
-        )
+        .groupBy("term", "path")
+        .agg(F.sort_array(F.collect_list("record_no")).alias("record_nos"))
+        .withColumn("n", F.size("record_nos").cast("bigint"))
+    )
+
+
+def assemble_postings(blocks: DataFrame) -> DataFrame:
+    """One row per term from :func:`inverted_index_blocks`: ``term``, ``doc_freq``, ``postings``.
+
+    ``postings`` lists every (path, record_no) sorted by path, then record_no.
+    This gathers a term's whole list into one row, so it suits lookups and
+    terms of bounded frequency; the blocks are the form to store and scan.
+    """
+    per_block = blocks.select(
+        "term",
+        "path",
+        "n",
+        F.transform("record_nos", lambda r: F.struct(F.col("path").alias("path"), r.alias("record_no"))).alias(
+            "entries"
+        ),
     )
+    return per_block.groupBy("term").agg(
+        F.sum("n").cast("bigint").alias("doc_freq"),
+        F.flatten(
+            F.transform(
+                F.sort_array(F.collect_list(F.struct("path", "entries"))), lambda b: b.getField("entries")
+            )
+        ).alias("postings"),
+    )
+
+
+def inverted_index(records: DataFrame) -> DataFrame:
+    """For every term, ``doc_freq`` and ``postings``: its documents sorted by path, then record_no."""
+    return assemble_postings(inverted_index_blocks(records))
 
 
-def write_inverted_index(index: DataFrame, path: str, buckets: int = 64) -> None:
-    """Store an inverted index as parquet partitioned by a hash bucket of the term.
+def write_inverted_index(blocks: DataFrame, path: str, buckets: int = 64) -> None:
+    """Store inverted index blocks as parquet partitioned by a hash bucket of the term.
 
-    A lookup computes the term's bucket and reads one partition folder.
+    A lookup computes the term's bucket, reads one partition folder and
+    filters on the term (files are sorted by term, so parquet statistics
+    skip most row groups).
     """
     (
-        index.withColumn("term_bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
+        blocks.withColumn("term_bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
         .repartition("term_bucket")
-        .sortWithinPartitions("term")
+        .sortWithinPartitions("term", "path")
         .write.partitionBy("term_bucket")
         .mode("errorifexists")
         .parquet(path)

@@ -89,11 +89,11 @@ def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the inverted index, store it partitioned by term bucket, and return the stored rows."""
-    index = terms.inverted_index(records(spark, folder))
+    """Store the inverted index in blocks partitioned by term bucket; return it one row per term."""
     target = new_output_folder(spark, "inverted_index")
-    terms.write_inverted_index(index, target)
-    return spark.read.parquet(target).select("term", "doc_freq", "postings")
+    terms.write_inverted_index(terms.inverted_index_blocks(records(spark, folder)), target)
+    stored_blocks = spark.read.parquet(target).select("term", "path", "record_nos", "n")
+    return terms.assemble_postings(stored_blocks)
 
 
 def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
