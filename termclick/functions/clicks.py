@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 # user-info and case are kept as written.
 HOST_PATTERN = r"^(?:[^:/?#]+:)?/?/?([^/?#]*)"
 
-# A click time is exactly YYYY-MM-DDTHH:MM:SSZ, a UTC time.
-CLICK_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+# A click time is exactly YYYY-MM-DDTHH:MM:SSZ, a UTC time; the pattern also
+# bounds hours (00-23), minutes and seconds (00-59).
+CLICK_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z$"
 
 # A log file path names the hour its collector wrote it: clicklog/YYYY-MM-DD/HH/...
 FILE_HOUR_PATTERN = r"(?:^|/)([0-9]{4})-([0-9]{2})-([0-9]{2})/([0-9]{2})/[^/]*$"
@@ -56,19 +57,15 @@ def host_of(url: str | Column) -> Column:
 def click_time_of(text: str | Column) -> Column:
     """Parse a click time field into a UTC ``timestamp_ntz``; null unless well-formed and real.
 
-    The shape is checked by pattern first; building the value from its parts
-    then rejects impossible dates and times such as February 30th or hour 24.
+    The pattern checks the shape and the time of day (no hour 24, no second
+    60); a strict date parse rejects impossible days such as February 30th.
     No time zone is involved, so the session zone cannot shift the result.
     """
     t = _col(text)
-
-    def part(start: int, length: int) -> Column:
-        # The form is fixed-width, so once it matches, every part sits at a
-        # known position.
-        return F.substring(t, start, length).cast("int")
-
-    built = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    return F.when(t.rlike(CLICK_TIME_PATTERN), built)
+    day = F.substring(t, 1, 10)
+    real = t.rlike(CLICK_TIME_PATTERN) & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
+    # Only a checked value reaches the cast, so it cannot fail.
+    return F.when(real, F.concat(day, F.lit(" "), F.substring(t, 12, 8)).cast("timestamp_ntz"))
 
 
 def file_hour_of(log_file: str | Column) -> Column:
