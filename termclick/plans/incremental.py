@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from termclick.functions.text import crawl_of
 from termclick.operators import clicks as C
-from termclick.operators.terms import document_frequency
+from termclick.operators.terms import document_frequency_by_crawl
 from termclick.plans.versions import VersionedTable
-from termclick.sources.archive import DEFAULT_BYTES_PER_TASK, INDEX_SUFFIX, check_indexes, read_archive
+from termclick.sources.archive import DEFAULT_BYTES_PER_TASK, check_indexes, read_archive
 
 TERMS_SCHEMA = "term string, doc_freq bigint"
-APPLIED_SCHEMA = "path string"
 COUNTS_SCHEMA = "host string, query string, clicks bigint"
 BEST_SCHEMA = "host string, query string, clicks bigint"
 NULL_BATCH = "<no ingestion time>"
@@ -38,36 +37,24 @@ def document_frequency_incremental(
 ) -> DataFrame:
     """Merge archives into a stored ``(term, doc_freq)`` table, one crawl folder at a time.
 
-    Crawls are applied in ascending date.  Each crawl's archives that were
-    not applied before are read, counted and added to the stored counts;
-    the version also records which archives it applied, so re-running a
-    crawl, or resuming after a stop, never counts an archive twice.
-    Returns the stored table after the last crawl.
+    Crawls are applied in ascending date.  The archives are read once: their
+    counts per (crawl, term) are computed in one pass and checkpointed, and
+    each crawl not applied before then adds its counts to the stored table.
+    Commits are keyed by crawl, so re-running, or resuming after a stop,
+    never counts a crawl twice.  Returns the stored table after the last
+    crawl.
     """
     terms = VersionedTable(spark, f"{store.rstrip('/')}/terms")
-    applied_archives = VersionedTable(spark, f"{store.rstrip('/')}/archives")
     check_indexes(data_files, index_files)
-    crawls = [
-        r["crawl"]
-        for r in data_files.select(crawl_of("path").alias("crawl")).distinct().orderBy("crawl").collect()
-    ]
+    done = terms.applied()
+    pending = data_files.where(~crawl_of("path").isin(list(done))) if done else data_files
+    per_crawl = document_frequency_by_crawl(read_archive(pending, index_files, bytes_per_task)).checkpoint()
+    crawls = [r["crawl"] for r in per_crawl.select("crawl").distinct().orderBy("crawl").collect()]
     for crawl in crawls:
-        done = terms.applied()
-        if crawl in done:
+        if crawl in terms.applied():
             continue
-        seen = applied_archives.read(APPLIED_SCHEMA)
-        batch_data = data_files.where(crawl_of("path") == crawl).join(seen, "path", "left_anti")
-        batch_paths = batch_data.select("path")
-        batch_index = index_files.join(
-            batch_paths.select(F.concat("path", F.lit(INDEX_SUFFIX)).alias("path")), "path", "left_semi"
-        )
-        counts = document_frequency(read_archive(batch_data, batch_index, bytes_per_task))
-        merged = _merge_counts(terms.read(TERMS_SCHEMA), counts, ["term"], "doc_freq")
-        # Counts commit first and are keyed by crawl: if a run stops before
-        # the archive list commits, the crawl is still recorded as applied,
-        # so nothing is counted twice.
-        if terms.commit(merged, crawl):
-            applied_archives.commit(seen.unionByName(batch_paths).distinct(), crawl)
+        counts = per_crawl.where(F.col("crawl") == crawl).select("term", "doc_freq")
+        terms.commit(_merge_counts(terms.read(TERMS_SCHEMA), counts, ["term"], "doc_freq"), crawl)
     return terms.read(TERMS_SCHEMA)
 
 
@@ -77,34 +64,32 @@ def best_query_incremental(
     """Maintain host-query click counts and each host's best query, batch by ingestion time.
 
     ``lines`` are click log rows with ``ingested_at``; rows sharing an
-    ingestion time form one batch, rows without one the first batch.  Each
-    batch's valid lines are counted and merged into the stored counts; the
-    best query is recomputed only for the hosts the batch touched, and the
-    other hosts' rows are carried over.  Malformed lines are appended to a
-    quarantine table, partitioned by batch.  Returns the stored best-query
-    table after the last batch.
+    ingestion time form one batch, rows without one the first batch.  The
+    lines are read once: counts per (batch, host, query) are computed in one
+    pass and checkpointed, and malformed lines are written to a quarantine
+    table partitioned by batch.  Each batch not applied before then merges
+    its counts into the stored counts, and the best query is recomputed only
+    for the hosts it touched; the other hosts' rows are carried over.
+    Returns the stored best-query table after the last batch.
     """
     root = store.rstrip("/")
     counts_table = VersionedTable(spark, f"{root}/counts")
     best_table = VersionedTable(spark, f"{root}/best")
     batch_key = F.coalesce(F.col("ingested_at").cast("string"), F.lit(NULL_BATCH))
-    keyed = lines.withColumn("_batch", batch_key)
-    # Batch keys are computed by Spark, so they match the filter below exactly.
-    order = keyed.select("_batch", "ingested_at").distinct().orderBy(F.asc_nulls_first("ingested_at")).collect()
+    keyed = lines.withColumn("batch", batch_key)
+    _quarantine_by_batch(keyed, f"{root}/quarantine")
+    per_batch = (
+        C.parsed_clicks(keyed, on_malformed=C.DROP)
+        .groupBy("batch", "host", "query")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+        .checkpoint()
+    )
+    order = keyed.select("batch", "ingested_at").distinct().orderBy(F.asc_nulls_first("ingested_at")).collect()
     for row in order:
-        batch = row["_batch"]
+        batch = row["batch"]
         if batch in best_table.applied():
             continue
-        rows = keyed.where(F.col("_batch") == batch).drop("_batch")
-        (
-            C.malformed_click_lines(rows)
-            .withColumn("batch", F.lit(batch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{root}/quarantine")
-        )
-        batch_counts = C.host_query_clicks(C.parsed_clicks(rows, on_malformed=C.DROP))
+        batch_counts = per_batch.where(F.col("batch") == batch).select("host", "query", "clicks")
         if batch not in counts_table.applied():
             merged = _merge_counts(counts_table.read(COUNTS_SCHEMA), batch_counts, ["host", "query"], "clicks")
             counts_table.commit(merged, batch)
@@ -116,8 +101,19 @@ def best_query_incremental(
     return best_table.read(BEST_SCHEMA)
 
 
+def _quarantine_by_batch(keyed: DataFrame, target: str) -> None:
+    """Write malformed lines with their batch key, one partition per batch, replacing only those batches."""
+    checked = C.with_validity(keyed, "line")
+    (
+        checked.where(~F.col("_valid"))
+        .select("log_file", "line_no", "line", "batch")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(target)
+    )
+
+
 def latest_counts(spark: SparkSession, store: str) -> DataFrame:
     """The stored host-query counts of :func:`best_query_incremental`."""
     return VersionedTable(spark, f"{store.rstrip('/')}/counts").read(COUNTS_SCHEMA)
-
-
