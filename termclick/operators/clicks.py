@@ -87,6 +87,11 @@ def malformed_click_lines(lines: DataFrame, line_col: str | None = None) -> Data
     )
 
 
+def with_host(df: DataFrame, url_col: str = "url") -> DataFrame:
+    """Add ``host``, the raw authority of ``url_col``, to any table of URLs."""
+    return df.withColumn("host", host_of(url_col))
+
+
 def click_hosts(lines: DataFrame, line_col: str | None = None, on_malformed: str = DROP) -> DataFrame:
     """Parsed clicks with the URL's raw authority: ``log_file, line_no, url, host``."""
     return parsed_clicks(lines, line_col, on_malformed).select("log_file", "line_no", "url", "host")

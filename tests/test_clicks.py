@@ -181,3 +181,8 @@ def test_approx_distinct_queries_counts_the_empty_query(spark):
         [("h", ""), ("h", ""), ("k", ""), ("k", "a"), ("k", "b")], "host string, query string"
     )
     assert rows(C.approx_distinct_queries_per_host(df)) == [("h", 1.0), ("k", 3.0)]
+
+
+def test_with_host_adds_the_authority(spark):
+    df = spark.createDataFrame([(u,) for u in HOSTS], "url string")
+    assert {r.url: r.host for r in C.with_host(df).collect()} == HOSTS
