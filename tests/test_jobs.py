@@ -147,3 +147,18 @@ def test_click_log_ingest_splits_valid_and_quarantined(spark, tmp_path):
     assert [(r.line_no, r.line) for r in spark.read.parquet(quarantine).select("line_no", "line").collect()] == [
         (7, "bad")
     ]
+
+
+def test_line_numbers_survive_files_read_in_many_splits(spark, tmp_path):
+    # Made-up log lines; each line names its own number.
+    write_log(str(tmp_path), "big.tsv", [f"q{i}\tu{i}" for i in range(1, 2001)])
+    write_log(str(tmp_path), "small.tsv", [f"q{i}\tv{i}" for i in range(1, 4)])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        got = read_click_log(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(got) == 2003
+    assert all(r.value.split("\t")[0] == f"q{r.line_no}" for r in got)
