@@ -453,7 +453,22 @@ def _read_archive_with_bytes(
             F.greatest(F.lit(0), F.least("end", "file_length") - F.col("start")).cast("int"),
         ).alias("data"),
     )
-    spread = sliced.repartition(_task_count(spark, int(total), bytes_per_task), "path", "chunk_no")
+    # An index whose data file is absent still gives its rows: nothing of
+    # the file exists, so its records read as truncated.  Finding them needs
+    # only the data paths, not their content.
+    orphans = chunks.join(data_files.select("path"), "path", "left_anti").select(
+        "path",
+        "chunk_no",
+        "first_record_no",
+        "start",
+        "end",
+        "lengths",
+        F.lit(0).cast("bigint").alias("file_length"),
+        F.lit(b"").cast("binary").alias("data"),
+    )
+    spread = sliced.unionByName(orphans).repartition(
+        _task_count(spark, int(total), bytes_per_task), "path", "chunk_no"
+    )
     return spread.mapInArrow(_inflate_chunk_rows, RECORD_SCHEMA)
 
 

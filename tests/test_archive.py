@@ -105,6 +105,14 @@ def test_empty_index_is_not_missing(spark):
     assert read_archive(data, index).count() == 3
 
 
+def test_index_without_data_file_reads_as_truncated(spark):
+    data, _ = archive_tables(spark, {"x.z": (DATA, INDEX)})
+    _, index = archive_tables(spark, {"x.z": (DATA, INDEX), "gone.z": (DATA, INDEX + bytes(4))})
+    got = [r for r in rows(read_archive(data, index)) if r[0] == "gone.z"]
+    # Entries 11, 11, 8 and 0 bytes: even the empty record at offset 30 lies past the end of nothing.
+    assert got == [("gone.z", n, None, "truncated") for n in range(4)]
+
+
 def test_large_inflation_is_read_whole(spark):
     text = "a " * 50000 + "tail"
     d, i = encode_archive([text])
