@@ -424,7 +424,10 @@ def _read_archive_with_bytes(
     data_files: DataFrame, index_files: DataFrame, bytes_per_task: int, require_index: bool = True
 ) -> DataFrame:
     spark = data_files.sparkSession
-    total = data_files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    sizes = data_files.agg(
+        F.coalesce(F.sum("length"), F.lit(0)).alias("total"), F.coalesce(F.max("length"), F.lit(0)).alias("largest")
+    ).first()
+    total, largest = int(sizes["total"]), int(sizes["largest"])
     chunks = plan_archive_chunks(index_files, bytes_per_task)
     data = data_files.select("path", F.col("length").alias("file_length"), "content")
     # The chunk table is index-sized; Spark broadcasts it when it is small
@@ -466,10 +469,16 @@ def _read_archive_with_bytes(
         F.lit(0).cast("bigint").alias("file_length"),
         F.lit(b"").cast("binary").alias("data"),
     )
-    spread = sliced.unionByName(orphans).repartition(
-        _task_count(spark, int(total), bytes_per_task), "path", "chunk_no"
-    )
-    return spread.mapInArrow(_inflate_chunk_rows, RECORD_SCHEMA)
+    located = sliced.unionByName(orphans)
+    # Chunks are spread over tasks only when that buys something: when some
+    # file holds more than one task's bytes, or when the files sit in fewer
+    # partitions than the cluster has cores.  Otherwise every file is one
+    # chunk, already spread by the scan, and is inflated where it was read,
+    # with no shuffle of archive bytes.
+    cores = spark.sparkContext.defaultParallelism
+    if largest > bytes_per_task or data_files.rdd.getNumPartitions() < cores:
+        located = located.repartition(_task_count(spark, total, bytes_per_task), "path", "chunk_no")
+    return located.mapInArrow(_inflate_chunk_rows, RECORD_SCHEMA)
 
 
 def read_archive_records(
