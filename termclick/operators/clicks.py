@@ -166,18 +166,35 @@ def best_query_compat_diff(counts: DataFrame) -> DataFrame:
     """Hosts whose compatible result names a different query than the true best query.
 
     ``best_query`` and ``best_clicks`` are the true best; ``compat_query`` and
-    ``compat_clicks`` the original reducer's row, null where it emits none.
+    ``compat_clicks`` the original reducer's row (at a threshold of 1), null
+    where it emits none.  Both rankings share one shuffle on ``host``, and
+    the per-host pick reuses that partitioning, so the input is read once.
     """
-    best = best_query_per_host(counts, 1).select(
-        "host", F.col("query").alias("best_query"), F.col("clicks").alias("best_clicks")
+    host = Window.partitionBy("host")
+    ranked = (
+        compat_scores(counts)
+        .withColumn("_true", F.row_number().over(host.orderBy(F.desc("clicks"), F.asc("query"))))
+        .withColumn("_compat", F.row_number().over(host.orderBy(F.desc("score"), F.asc("query"))))
+        .where((F.col("_true") == 1) | (F.col("_compat") == 1))
     )
-    compat = best_query_per_host_compat(counts, 1).select(
-        "host", F.col("query").alias("compat_query"), F.col("clicks").alias("compat_clicks")
+    is_true, is_compat = F.col("_true") == 1, F.col("_compat") == 1
+    picked = ranked.groupBy("host").agg(
+        F.max(F.when(is_true, F.col("query"))).alias("best_query"),
+        F.max(F.when(is_true, F.col("clicks"))).alias("best_clicks"),
+        F.max(F.when(is_compat, F.col("query"))).alias("_top_query"),
+        F.max(F.when(is_compat, F.col("score"))).alias("_top_score"),
+    )
+    # The reducer emits a row only for a positive score (threshold 1).
+    emitted = F.col("_top_score") > 0
+    compat_query = F.when(emitted, F.col("_top_query"))
+    compat_clicks = F.when(emitted, F.col("_top_score"))
+    return picked.where(~emitted | (F.col("_top_query") != F.col("best_query"))).select(
+        "host",
+        "best_query",
+        "best_clicks",
+        compat_query.alias("compat_query"),
+        compat_clicks.cast("bigint").alias("compat_clicks"),
     )
-    joined = best.join(compat, "host", "left")
-    return joined.where(
-        F.col("compat_query").isNull() | (F.col("compat_query") != F.col("best_query"))
-    ).select("host", "best_query", "best_clicks", "compat_query", "compat_clicks")
 
 
 def cluster_by_host(clicks: DataFrame, num_partitions: int) -> DataFrame:

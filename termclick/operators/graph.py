@@ -14,7 +14,13 @@ from termclick.session import checkpoint_dir
 
 
 def _pairs(counts: DataFrame) -> DataFrame:
-    return counts.select("host", "query").distinct()
+    """The distinct (host, query) pairs, written once to the checkpoint folder.
+
+    Both operators use the pairs several times; checkpointing them means the
+    raw input is read once, and the later joins start from a small table.
+    """
+    checkpoint_dir(counts.sparkSession)
+    return counts.select("host", "query").distinct().checkpoint()
 
 
 def related_hosts(counts: DataFrame, min_shared: int = 3) -> DataFrame:
@@ -71,7 +77,6 @@ def click_graph_components(counts: DataFrame, max_iterations: int = 200) -> Data
     changes nothing.  Every round's labels are checkpointed to the session's
     checkpoint folder, which keeps the plan small and survives lost executors.
     """
-    checkpoint_dir(counts.sparkSession)
     edges = _pairs(counts)
     labels = edges.select("host").distinct().withColumn("label", F.col("host")).checkpoint()
     for _ in range(max_iterations):
