@@ -179,7 +179,7 @@ def _chunk_bounds(offsets: np.ndarray, bytes_per_task: int) -> list[tuple[int, i
 
 
 def _plan_chunk_batches(bytes_per_task: int):
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def plan_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
@@ -212,7 +212,7 @@ def _plan_chunk_batches(bytes_per_task: int):
                         names=["path", "chunk_no", "first_record_no", "start", "end", "lengths"],
                     )
 
-    return plan
+    return plan_chunks
 
 
 INDEX_SUMMARY_SCHEMA = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from termclick.plans import stored
@@ -30,9 +32,13 @@ def test_click_queries_stay_in_the_jvm(spark, sf001, name):
     assert not any(node in plan for node in PYTHON_NODES + ("MapInArrow",))
 
 
+ARCHIVE_STEPS = {"plan_chunks", "_inflate_chunk_rows"}
+
+
 def test_document_frequency_uses_python_only_to_decode_archives(spark, sf001):
     plan = plan_of(stored.document_frequency(spark, sf001))
-    assert plan.count("MapInArrow") == 2
+    steps = set(re.findall(r"MapInArrow (\w+)\(", plan))
+    assert steps == ARCHIVE_STEPS
     assert not any(node in plan for node in PYTHON_NODES)
 
 
