@@ -35,10 +35,17 @@ class VersionedTable:
         self._jvm = jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._known: list[dict] | None = None
 
     # -- commit log -------------------------------------------------------
 
     def _entries(self) -> list[dict]:
+        """Committed entries: read from the file system once, then kept up to date by :meth:`commit`."""
+        if self._known is None:
+            self._known = self._list_entries()
+        return self._known
+
+    def _list_entries(self) -> list[dict]:
         log = self._path(f"{self.root}/{LOG}")
         if not self._fs.exists(log):
             return []
@@ -80,9 +87,12 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(folder)
         entry = json.dumps({"version": version, "batch": batch, "folder": folder})
         target = self._path(f"{self.root}/{LOG}/{version:010d}.json")
+        # Create-if-absent: a concurrent writer that took this version first
+        # makes this fail instead of being overwritten.
         out = self._fs.create(target, False)
         try:
             out.write(bytearray(entry.encode("utf-8")))
         finally:
             out.close()
+        self._known = [*entries, json.loads(entry)]
         return True
