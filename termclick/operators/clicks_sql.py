@@ -173,3 +173,13 @@ SELECT concat_ws(chr(9), host, query, CAST(clicks AS VARCHAR)) AS value FROM cou
 CLICK_LOG_INGEST = WITH_CLICKS + """
 SELECT log_file, line_no, query, url, host, click_time, ingested_at FROM clicks
 """
+
+# Terms of queries: maximal letter runs, lower-cased; each row counts a term once.
+QUERY_TERM_CLICKS = WITH_CLICKS + r"""
+SELECT term, count(*) AS clicks, count(DISTINCT query) AS queries
+FROM (SELECT DISTINCT rid, query, lower(tok) AS term
+      FROM (SELECT row_number() OVER () AS rid, query,
+                   unnest(regexp_extract_all(query, '\p{L}+')) AS tok
+            FROM clicks))
+GROUP BY term
+"""

@@ -36,6 +36,7 @@ CASES = {
     "late_clicks_report": clicks_sql.LATE_CLICKS_REPORT,
     "write_tsv": clicks_sql.WRITE_TSV,
     "click_log_ingest": clicks_sql.CLICK_LOG_INGEST,
+    "query_term_clicks": clicks_sql.QUERY_TERM_CLICKS,
 }
 
 FUNCTIONS = {name: getattr(stored, name) for name in CASES if hasattr(stored, name)}
