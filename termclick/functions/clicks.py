@@ -58,12 +58,12 @@ def click_time_of(text: str | Column) -> Column:
     """Parse a click time field into a UTC ``timestamp_ntz``; null unless well-formed and real.
 
     The pattern checks the shape and the time of day (no hour 24, no second
-    60); a strict date parse rejects impossible days such as February 30th.
+    60); casting the date part rejects impossible days such as February 30th.
     No time zone is involved, so the session zone cannot shift the result.
     """
     t = _col(text)
     day = F.substring(t, 1, 10)
-    real = t.rlike(CLICK_TIME_PATTERN) & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
+    real = t.rlike(CLICK_TIME_PATTERN) & day.try_cast("date").isNotNull()
     # Only a checked value reaches the cast, so it cannot fail.
     return F.when(real, F.concat(day, F.lit(" "), F.substring(t, 12, 8)).cast("timestamp_ntz"))
 

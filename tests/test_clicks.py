@@ -186,3 +186,12 @@ def test_approx_distinct_queries_counts_the_empty_query(spark):
 def test_with_host_adds_the_authority(spark):
     df = spark.createDataFrame([(u,) for u in HOSTS], "url string")
     assert {r.url: r.host for r in C.with_host(df).collect()} == HOSTS
+
+
+def test_click_time_rejects_impossible_days(spark):
+    df = lines(
+        spark,
+        ["q\tu\t2024-02-29T00:00:00Z", "q\tu\t2026-02-29T00:00:00Z", "q\tu\t2026-04-31T10:00:00Z", "q\tu\t2026-13-01T10:00:00Z"],
+    )
+    got = [r.click_time for r in C.parsed_clicks(df).orderBy("line_no").collect()]
+    assert got == [dt.datetime(2024, 2, 29), None, None, None]
