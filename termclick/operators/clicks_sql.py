@@ -183,3 +183,17 @@ FROM (SELECT DISTINCT rid, query, lower(tok) AS term
             FROM clicks))
 GROUP BY term
 """
+
+# Components of the host-query graph by plain reachability between hosts that
+# share a query.  Quadratic in component size: a test oracle, not a method.
+CLICK_GRAPH_COMPONENTS = "WITH RECURSIVE " + _FIELDS.strip() + """,
+pairs AS (SELECT DISTINCT host, query FROM counts),
+links AS (SELECT DISTINCT a.host AS h, b.host AS g FROM pairs a JOIN pairs b ON a.query = b.query),
+reach(h, r) AS (
+    SELECT DISTINCT host, host FROM pairs
+    UNION
+    SELECT l.g, x.r FROM reach x JOIN links l ON l.h = x.h
+),
+labels AS (SELECT h AS host, min(r) AS component FROM reach GROUP BY h)
+SELECT host, component, count(*) OVER (PARTITION BY component) AS hosts_in_component FROM labels
+"""

@@ -37,6 +37,7 @@ CASES = {
     "write_tsv": clicks_sql.WRITE_TSV,
     "click_log_ingest": clicks_sql.CLICK_LOG_INGEST,
     "query_term_clicks": clicks_sql.QUERY_TERM_CLICKS,
+    "click_graph_components": clicks_sql.CLICK_GRAPH_COMPONENTS,
 }
 
 FUNCTIONS = {name: getattr(stored, name) for name in CASES if hasattr(stored, name)}
