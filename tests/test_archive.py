@@ -186,3 +186,16 @@ def test_file_reader_rejects_missing_index(spark, tmp_path):
 def test_file_reader_accepts_empty_archive(spark, tmp_path):
     write_archive_files(str(tmp_path), {"a/x.z": (DATA, INDEX), "a/empty.z": (b"", b"")})
     assert read_archive_files(spark, str(tmp_path)).count() == 3
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])
+def test_index_decoding_matches_reference_sql(spark, data_root, name):
+    import duckdb
+
+    from termclick.plans import stored
+    from termclick.sources.archive_sql import READ_ARCHIVE_INDEX
+
+    folder = os.path.join(data_root, name)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW archive_index AS SELECT * FROM read_parquet('{folder}/archive_index.parquet')")
+    assert rows(stored.read_archive_index(spark, folder)) == sorted(con.execute(READ_ARCHIVE_INDEX).fetchall())
