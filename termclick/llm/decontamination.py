@@ -24,12 +24,12 @@ SAMPLED = 8  # every eighth text position is stored in the index
 class TextIndex:
     """FM-index of an integer sequence: Burrows-Wheeler transform, wavelet matrix, sampled positions."""
 
-    def __init__(self, text: np.ndarray):
-        """``text`` holds numbers from 1; a 0 is added as its end."""
+    def __init__(self, text: np.ndarray, largest: int):
+        """``text`` and the phrases to come hold numbers from 1 to ``largest``; a 0 is added as the text's end."""
         text = np.append(text, 0).astype(np.int64)
         order = self._suffixes(text)
         self.bwt = text[order - 1]
-        self.bits = max(1, int(text.max()).bit_length())
+        self.bits = max(1, largest.bit_length())
         self.before = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=2**self.bits))))
         self.sampled = order % SAMPLED == 0
         self.sample_at = np.cumsum(self.sampled) - 1
@@ -135,7 +135,7 @@ class Phrases:
         if not len(starts):
             return marks[:-1] > 0, items
         origin = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        index = TextIndex(words[origin])
+        index = TextIndex(words[origin], len(self.numbers) + 1)
         for length, rows, names in zip(self.lengths, self.rows, self.items):
             low, high = index.search(rows)
             n = high - low

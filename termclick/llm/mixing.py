@@ -80,7 +80,8 @@ def balanced_tilts(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-4
         gap = F.col("target") - F.col("taken")
         move = F.when((F.abs(gap) > tolerance * words) & (F.abs("tilt") < 1e8), gap / F.col("slope")).otherwise(0.0)
         moved = saved(_with_source(state, sums).withColumn("move", F.coalesce(move, F.lit(0.0))), "tilts")
-        state = moved.withColumn("tilt", F.col("tilt") + F.col("move")).drop("taken", "slope", "move")
+        # Rounded, so that the order in which a sum was taken doesn't show in the mix.
+        state = moved.withColumn("tilt", F.round(F.col("tilt") + F.col("move"), 9)).drop("taken", "slope", "move")
         if not moved.where("move <> 0").take(1):
             return state
 
@@ -122,30 +123,34 @@ def _rounded(docs: DataFrame) -> DataFrame:
 def _closer(docs: DataFrame) -> DataFrame:
     """``docs`` with one copy more or less for a few documents per source, to close the gap to the target.
 
-    Candidates are the longest document of each power of two in size; they are
-    taken from long to short while they fit into the gap.
+    Sizes are gone through from long to short; of each as many documents change as fit into the rest of the gap.
     """
     docs = saved(docs, "copies")
     gaps = docs.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
     room = F.when(F.col("gap") > 0, F.col("copies") < MOST_COPIES).otherwise(F.col("copies") > 0)
-    largest = (
-        _with_source(docs.where("size > 0"), gaps)
-        .where(room & (F.col("size") <= F.abs("gap")))
-        .groupBy("source", F.floor(F.log2("size")).alias("class"))
-        .agg(F.max(F.struct("size", "row")).alias("best"), F.first("gap").alias("gap"))
+    open_ = _with_source(docs.where("size > 0"), gaps).where(room & (F.col("size") <= F.abs("gap")))
+    # One entry per distinct size.
+    sizes = F.struct("size", "n", F.abs("gap").alias("gap"))
+    counts = open_.groupBy("source", "size", "gap").agg(F.count("*").alias("n")).groupBy("source").agg(
+        F.reverse(F.array_sort(F.collect_list(sizes))).alias("sizes"), F.signum(F.first("gap")).cast("long").alias("more")
     )
-    picked = F.aggregate(
-        F.reverse(F.array_sort(F.collect_list("best"))),
-        F.struct(F.abs(F.first("gap")).alias("left"), F.array().cast("array<bigint>").alias("rows")),
-        lambda a, x: F.when(
-            x["size"] <= a["left"],
-            F.struct((a["left"] - x["size"]).alias("left"), F.concat(a["rows"], F.array(x["row"])).alias("rows")),
-        ).otherwise(a),
-        lambda a: a["rows"],
-    )
-    changes = largest.groupBy("source").agg(picked.alias("rows"), F.signum(F.first("gap")).cast("long").alias("more"))
-    changes = changes.select(F.explode("rows").alias("row"), "more")
-    return docs.join(changes, "row", "left").withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0)))
+
+    def step(state: Column, x: Column) -> Column:
+        n = F.least(x["n"], F.floor(state["left"] / x["size"]))
+        chosen = F.concat(state["chosen"], F.array(F.struct(x["size"].alias("size"), n.alias("n"))))
+        return F.struct(
+            (state["left"] - n * x["size"]).alias("left"), F.when(n > 0, chosen).otherwise(state["chosen"]).alias("chosen")
+        )
+
+    start = F.struct(F.col("sizes")[0]["gap"].alias("left"), F.array().cast("array<struct<size:bigint,n:bigint>>").alias("chosen"))
+    chosen = F.aggregate("sizes", start, step, lambda state: state["chosen"])
+    changes = saved(counts.select("source", F.inline(chosen).alias("wanted", "n"), "more"), "changes")
+    most = changes.agg(F.max("n")).first()[0] or 0
+    # With the largest number as a fixed limit, each task passes on only so many documents of a size.
+    place = F.row_number().over(W.partitionBy("source", "size").orderBy(F.xxhash64("doc_id"), "doc_id", "row"))
+    first = open_.select("row", "doc_id", "source", "size").withColumn("place", place).where(F.col("place") <= most)
+    rows = _with_source(first, changes).where("size = wanted and place <= n").select("row", "more")
+    return docs.join(rows, "row", "left").withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0)))
 
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5) -> DataFrame:

@@ -163,8 +163,8 @@ def build_index(vectors: DataFrame, k: int = 10, shard: int = 4096) -> DataFrame
         ]
     )
     # The rank is limited in each task before the shuffle, so copies of one vector do not pile up.
-    ranked = usable(vectors).withColumn("n", F.row_number().over(W.partitionBy("v").orderBy("vec_id")))
-    distinct = ranked.where(F.col("n") <= k + 1).groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    ranked = usable(vectors).withColumn("n", F.dense_rank().over(W.partitionBy("v").orderBy("vec_id")))
+    distinct = ranked.where(F.col("n") <= k + 1).groupBy("v").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
     return saved(distinct.mapInArrow(run, INDEX), "vector-index")
 
 
