@@ -2,77 +2,167 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termclick.operators.components import saved
 
-# A line ends at a line break or at the white space after a sentence, which
-# stays with it, so that lines joined together are the text again.
-LINE_START = r"(?<=[.!?]\s|\n)(?=\S)"
+# A line ends at a line break or at the white space after a sentence.
+LINE_END = re.compile(r"[.!?\n](?:(?<=\n)|\s)(?=\S)")
+DOCUMENT = ["doc", "version"]
 
 
-def lines_of(text: str = "text") -> Column:
-    return F.split(F.coalesce(F.col(text), F.lit("")), LINE_START, -1)
+def split_lines(text: str) -> list[str]:
+    """The lines of a text with the white space after them; joined, they are the text again."""
+    ends = [m.end() for m in LINE_END.finditer(text)]
+    return [text[s:e] for s, e in zip([0, *ends], [*ends, len(text)])]
 
 
 def _document() -> list[Column]:
-    """What tells documents apart: the id and the text, as a number."""
-    return [F.col("doc_id").alias("doc"), F.xxhash64("doc_id", "text").alias("key")]
+    """The id, and a number that tells apart the texts of rows sharing an id."""
+    return [F.col("doc_id").alias("doc"), F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("version")]
+
+
+def document_lines(docs: DataFrame) -> DataFrame:
+    """``doc, version, pos, line, words``: a hash and the number of words of every line."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh64_intdigest
+        for batch in batches:
+            hashes, words, ends = [], [], [0]
+            for text in batch.column(2):
+                lines = [x.rstrip() for x in split_lines(text.as_py() or "")]
+                hashes += [digest(x) for x in lines]
+                words += [x.count(" ") + 1 for x in lines]
+                ends.append(len(hashes))
+            values = pa.StructArray.from_arrays(
+                [pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(words, pa.int32())], ["line", "words"]
+            )
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], lists], names=[*DOCUMENT, "lines"])
+
+    texts = docs.select(*_document(), "text")
+    schema = T.StructType([*texts.schema.fields[:2], *T.StructType.fromDDL("lines array<struct<line:bigint,words:int>>")])
+    lines = saved(texts.mapInArrow(run, schema), "lines")
+    return lines.select(*DOCUMENT, F.posexplode("lines").alias("pos", "x")).select(*DOCUMENT, "pos", "x.*")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc, key, pos, rank, words``: every line that occurs more than once in the corpus.
+def _ranked(values: DataFrame, name: str) -> DataFrame:
+    """Those ``values`` that occur more than once, with their rank in sorted order. Ranks have gaps."""
+    shared = values.groupBy(*values.columns).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, because the numbers hold for one evaluation of the sort only.
+    return saved(shared.orderBy(*shared.columns).withColumn(name, F.monotonically_increasing_id()), "ranks")
+
 
-    ``rank`` numbers the distinct repeated lines in sorted order.
+def _per_document(rows: DataFrame, step: Callable, added: str) -> DataFrame:
+    """``rows`` (with ``doc, version, pos``) passed through ``step``, whole documents at a time.
+
+    ``step(code, columns)`` gets arrays sorted by document and position, without repeated
+    rows; ``code`` grows by one from line to line and by far more between documents.
+    It returns the places of the rows to keep and the arrays of the columns ``added``.
+    """
+    fields = rows.select(*DOCUMENT, "pos").schema.fields
+    schema = T.StructType([*fields, *T.StructType.fromDDL(added).fields])
+
+    def handled(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        new, pos = _changes(table), table["pos"].to_numpy().astype(np.int64)
+        code = np.cumsum(new) * (1 << 40) + pos
+        once = np.flatnonzero(np.diff(code, prepend=-1) > 0)
+        table, code = table.take(once), code[once]
+        columns = {n: table[n].to_numpy() for n in table.column_names[3:]}
+        kept, values = step(code, columns)
+        out = table.select([*DOCUMENT, "pos"]).take(kept)
+        for field, value in zip(schema.fields[3:], values):
+            out = out.append_column(field.name, pa.array(value))
+        yield from out.combine_chunks().to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held.append(batch)
+            table = pa.Table.from_batches(held)
+            last = int(np.flatnonzero(_changes(table))[-1])  # the last document may go on in the next batch
+            if last:
+                yield from handled(table.slice(0, last))
+                held = table.slice(last).to_batches()
+        if held:
+            yield from handled(pa.Table.from_batches(held))
+
+    return rows.repartition(*DOCUMENT).sortWithinPartitions(*DOCUMENT, "pos").mapInArrow(run, schema)
+
+
+def _changes(table: pa.Table) -> np.ndarray:
+    """Marks the rows that begin a document."""
+    new = np.zeros(table.num_rows, bool)
+    new[0] = True
+    for name in DOCUMENT:
+        values = table[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        new[1:] |= np.diff(values.indices.to_numpy()) != 0
+    return new
+
+
+def _starts(min_words: int) -> Callable:
+    """Keeps unbroken runs of repeated lines with at least ``min_words`` words.
+
+    ``need`` is the number of lines from a line on that first reaches ``min_words``; 0 if the run ends before.
     """
-    # White space at a line's end is no part of it: the last line of a text has none.
-    trimmed = F.transform(lines_of(), lambda x: F.rtrim(x, F.lit(" \t\r\n")))
-    cut = F.transform(
-        trimmed,
-        lambda x: F.struct(
-            F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words")
-        ),
-    )
-    lines = docs.select(*_document(), F.posexplode(cut).alias("pos", "x")).select("doc", "key", "pos", "x.*")
-    often = lines.groupBy("line").agg(F.count("*").alias("n")).where("n > 1")
-    ranks = _ranked(often.select("line"), "rank")
-    return lines.join(ranks, "line").select("doc", "key", "pos", "rank", "words")
 
+    def step(code: np.ndarray, columns: dict[str, np.ndarray]):
+        upto = np.cumsum(columns["words"], dtype=np.int64)
+        before = upto - columns["words"]
+        first = np.diff(code, prepend=code[0] - 2) != 1
+        run_end = np.append(np.flatnonzero(first)[1:], len(code))[np.cumsum(first) - 1]
+        end = np.searchsorted(upto, before + min_words) + 1
+        need = np.where(end <= run_end, end - np.arange(len(code)), 0)
+        kept = np.flatnonzero(_covered(need))
+        return kept, (columns["rank"][kept], need[kept])
 
-def _ranked(values: DataFrame, name: str) -> DataFrame:
-    """Distinct ``values`` with their rank in sorted order, in a column ``name``. Ranks have gaps."""
-    # Stored, because the numbers hold for one evaluation of the sort only.
-    return saved(values.orderBy(*values.columns).withColumn(name, F.monotonically_increasing_id()), "ranks")
+    return step
 
 
-def _starts(lines: DataFrame, min_words: int) -> DataFrame:
-    """Repeated lines in unbroken runs of at least ``min_words`` words, with ``need``.
+def _covered(need: np.ndarray) -> np.ndarray:
+    """Marks the rows within the next ``need`` rows of some row."""
+    marks = np.zeros(len(need) + 1, np.int64)
+    at = np.flatnonzero(need)
+    np.add.at(marks, at, 1)
+    np.add.at(marks, at + need[at], -1)
+    return np.cumsum(marks)[:-1] > 0
 
-    ``need`` is the number of lines from here that first reaches ``min_words``;
-    it is null where the run ends before that.
+
+def _ahead(size: int) -> Callable:
+    """Adds the ranks that, with a line's own, describe longer prefixes.
+
+    ``tail`` completes a prefix of ``need`` lines, for needs from ``size`` to less than twice that;
+    ``next`` completes one of ``2 * size`` lines, where a longer need asks for it. -1 stands for none.
     """
-    lines = lines.dropDuplicates(["doc", "key", "pos"])
-    doc = W.partitionBy("doc", "key")
-    runs = lines.withColumn("run", F.col("pos") - F.row_number().over(doc.orderBy("pos")))
-    run = W.partitionBy("doc", "key", "run")
-    runs = runs.withColumn("left", F.sum("words").over(run.orderBy(F.desc("pos")))).withColumn(
-        "total", F.sum("words").over(run)
-    )
-    # Lines that begin within the next min_words words.
-    ahead = run.orderBy(F.desc("left")).rangeBetween(0, min_words - 1)
-    return runs.where(F.col("total") >= min_words).select(
-        "doc", "key", "pos", "rank", F.when(F.col("left") >= min_words, F.count("*").over(ahead)).alias("need")
-    )
 
+    def step(code: np.ndarray, columns: dict[str, np.ndarray]):
+        rank, need = columns["rank"], columns["need"]
+
+        def at(place: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            found = np.minimum(np.searchsorted(code, place), len(code) - 1)
+            return np.where(wanted & (code[found] == place), rank[found], -1)
+
+        tail = at(code + need - size, (need >= size) & (need < 2 * size))
+        reach = np.searchsorted(code, code + need) - np.arange(len(code))
+        following = at(code + size, _covered(np.where(need >= 2 * size, reach, 0)))
+        kept = np.flatnonzero((tail >= 0) | (following >= 0))
+        return kept, (rank[kept], need[kept], tail[kept], following[kept])
 
-def _ahead(suffixes: DataFrame, name: str) -> DataFrame:
-    return suffixes.select("doc", "key", F.col("pos").alias("at"), F.col("rank").alias(name))
+    return step
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
-    """``doc, key, start, end``: line spans that repeat at least ``min_words`` words of earlier text.
+    """``doc, version, start, end``: line spans that repeat at least ``min_words`` words of earlier text.
 
     Suffixes of the documents' line sequences are sorted by prefix doubling:
     in each step a suffix's rank by its first 2n lines comes from the ranks by n
@@ -82,72 +172,75 @@ def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     stays, the others are returned.  Spans overlap: together they are the
     maximal repeated runs.
     """
-    suffixes = saved(_starts(repeated_lines(docs), min_words), "suffixes")
-    longest = suffixes.agg(F.max("need")).first()[0] or 0
+    lines = document_lines(docs)
+    repeated = lines.join(_ranked(lines.select("line"), "rank"), "line").select(*DOCUMENT, "pos", "rank", "words")
+    suffixes = _per_document(repeated, _starts(min_words), "rank bigint, need bigint")
     intervals, size = None, 1
-    while size <= longest:
-        # Two overlapping prefixes of this length cover any need below twice the length.
-        due = suffixes.where((F.col("need") >= size) & (F.col("need") < 2 * size)).withColumn(
-            "at", F.col("pos") + F.col("need") - size
+    while True:
+        known = saved(
+            _per_document(suffixes, _ahead(size), "rank bigint, need bigint, tail bigint, next bigint"), "suffixes"
         )
-        found = due.join(_ahead(suffixes, "rank2"), ["doc", "key", "at"]).select(
-            "doc", "key", "pos", "need", "rank", "rank2"
-        )
-        intervals = found if intervals is None else intervals.union(found)
-        if 2 * size <= longest:
-            pairs = saved(
-                suffixes.withColumn("at", F.col("pos") + size).join(_ahead(suffixes, "rank2"), ["doc", "key", "at"]),
-                "pairs",
-            )
-            shared = pairs.groupBy("rank", "rank2").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-            longer = pairs.join(_ranked(shared, "longer"), ["rank", "rank2"])
-            suffixes = saved(longer.select("doc", "key", "pos", F.col("longer").alias("rank"), "need"), "suffixes")
+        due = known.where("tail >= 0").drop("next")
+        intervals = due if intervals is None else intervals.union(due)
+        open_ = known.where("next >= 0").drop("tail")
+        if not open_.take(1):
+            break
+        longer = open_.join(_ranked(open_.select("rank", "next"), "longer"), ["rank", "next"])
+        suffixes = longer.select(*DOCUMENT, "pos", F.col("longer").alias("rank"), "need")
         size *= 2
-    if intervals is None:
-        return suffixes.select("doc", "key", F.col("pos").alias("start"), F.col("pos").alias("end")).limit(0)
-    place = F.struct("doc", "key", "pos")
-    prefix = ["need", "rank", "rank2"]
+    place, prefix = F.struct(*DOCUMENT, "pos"), ["need", "rank", "tail"]
     first = intervals.groupBy(*prefix).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Stored, so that the join can split an interval with very many members.
+    first = saved(first.where("first < last").drop("last"), "intervals")
     return (
-        intervals.join(first.where("first < last"), prefix)
+        intervals.join(first, prefix)
         .where(place > F.col("first"))
-        .select("doc", "key", F.col("pos").alias("start"), (F.col("pos") + F.col("need")).alias("end"))
+        .select(*DOCUMENT, F.col("pos").alias("start"), (F.col("pos") + F.col("need")).alias("end"))
     )
 
 
 def without_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """``docs`` with later copies of repeated line runs taken out of ``text``.
 
-    Adds ``n_lines`` and ``n_removed``.  The copy in the document with the smallest id
+    Adds ``n_removed``, the number of lines taken out.  The copy in the document with the smallest id
     stays; shorter repeated runs are left alone.  Every row is kept, also if
     nothing is left of its text.  Null texts stay null.  Rows that repeat both
     id and text are one document and are edited alike.  Documents with a null
-    id come first in the order.  Input columns named like the added ones are replaced.
+    id come first in the order.  An input column named ``n_removed`` is replaced.
     """
-    docs = docs.drop("n_lines", "n_removed")
-    runs = (
-        repeated_runs(docs, min_words)
-        .groupBy("doc", "key")
-        .agg(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1))).alias("removed"))
-        .select("doc", "key", F.array_distinct("removed").alias("removed"))
-    )
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), *_document())
-    runs = runs.toDF("doc2", "key2", "removed")
-    same = (F.col("key") == F.col("key2")) & F.col("doc").eqNullSafe(F.col("doc2"))
-    kept = keyed.join(runs, same, "left")
-    lines = lines_of("row.text")
-    gone = F.map_from_arrays("removed", F.transform("removed", lambda _: F.lit(True)))
-    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.filter(lines, lambda _, i: ~F.map_contains_key(gone, i)), "")
-    )
-    return kept.select(
-        *[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns],
-        F.when(F.col("row.text") != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
-    )
+    docs = docs.drop("n_removed")
+    names, at, width = docs.columns, docs.columns.index("text"), len(docs.columns)
+    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    runs = repeated_runs(docs, min_words).groupBy(*DOCUMENT).agg(spans).toDF("doc", "version", "spans")
+    doc, version = _document()
+    runs = runs.select(F.struct("doc", "version").alias("key"), "spans")
+    rows = docs.select(F.struct(*names).alias("row"), F.struct(doc, version).alias("own"))
+    edits = rows.join(runs, F.col("own").eqNullSafe(F.col("key")), "left").select("row.*", "spans")
+
+    def edited(text: str, spans: list[dict]) -> tuple[str, int]:
+        lines, kept, end = split_lines(text), [], 0
+        removed = 0
+        for span in spans:
+            kept += lines[end : span["start"]]
+            removed += max(0, span["end"] - max(end, span["start"]))
+            end = max(end, span["end"])
+        return "".join(kept + lines[end:]), removed
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, removed = list(batch.columns[:width]), np.zeros(batch.num_rows, np.int64)
+            changed = np.flatnonzero(batch.column(width).is_valid().to_numpy(zero_copy_only=False))
+            if len(changed):
+                texts = columns[at].to_pylist()
+                for i in changed.tolist():
+                    texts[i], removed[i] = edited(texts[i], batch.column(width)[i].as_py())
+                columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], names=[*names, "n_removed"])
+
+    return edits.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("n_removed", T.LongType())]))
 
 
 def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ``documents`` without line runs that repeat earlier documents."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return without_repeated_runs(docs).select("doc_id", "n_lines", "n_removed", "text")
+    return without_repeated_runs(docs).select("doc_id", "n_removed", "text")

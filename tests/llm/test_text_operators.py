@@ -190,10 +190,10 @@ def test_text_index_finds_all_places():
 
 
 def plain_removed(texts, least):
-    lines = {i: re.split(r"(?<=[.!?]\s)(?=\S)|(?<=\n)(?=\S)", t) for i, t in enumerate(texts) if t}
+    lines = {i: re.split(r"(?<=[.!?\n]\s)(?=\S)|(?<=\n)(?=\S)", t) for i, t in enumerate(texts) if t}
     seen, removed = set(), {i: set() for i in lines}
     for i, own in lines.items():
-        own = [x.rstrip(" \t\r\n") for x in own]
+        own = [x.rstrip() for x in own]
         for at in range(len(own)):
             words, end = 0, at
             while end < len(own) and words < least:
