@@ -17,7 +17,7 @@ HOST_PATTERN = r"^(?:[^:/?#]+:)?/?/?([^/?#]*)"
 
 # A click time is exactly YYYY-MM-DDTHH:MM:SSZ, a UTC time; the pattern also
 # bounds hours (00-23), minutes and seconds (00-59).
-CLICK_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z$"
+CLICK_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
 
 # A log file path names the hour its collector wrote it: clicklog/YYYY-MM-DD/HH/...
 FILE_HOUR_PATTERN = r"(?:^|/)([0-9]{4})-([0-9]{2})-([0-9]{2})/([0-9]{2})/[^/]*$"
@@ -68,6 +68,11 @@ def click_time_of(text: str | Column) -> Column:
     return F.when(real, F.concat(day, F.lit(" "), F.substring(t, 12, 8)).cast("timestamp_ntz"))
 
 
+def hour_of(time: str | Column) -> Column:
+    """The hour a ``timestamp_ntz`` falls in. No time zone is involved, unlike in ``date_trunc``."""
+    return F.concat(F.substring(_col(time).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
 def file_hour_of(log_file: str | Column) -> Column:
     """The UTC hour a click log file was written for, from its date and hour folders."""
     f = _col(log_file)

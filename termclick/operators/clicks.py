@@ -4,7 +4,7 @@ The input is a table of log lines with ``log_file``, ``line_no`` and a line
 column (``line`` for stored click logs, ``value`` for files read with
 :func:`termclick.sources.textio.read_click_log`).  All parsing is built-in
 string expressions; every aggregate is a combining hash aggregate, so the hot
-host (a tenth of all clicks) is reduced to one row per task and query before
+host is reduced to one row per task and query before
 any shuffle.
 
 "Best" follows the click count, with ties going to the smallest query in
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termclick.functions.clicks import click_time_of, host_of, is_valid_line, line_field
+from termclick.functions.clicks import click_time_of, hour_of, host_of, is_valid_line, line_field
 from termclick.functions.text import distinct_term_array
 from termclick.operators.terms import _ranked
 
@@ -61,7 +61,9 @@ def parsed_clicks(lines: DataFrame, line_col: str | None = None, on_malformed: s
     df = with_validity(lines, col)
     line = F.col(col)
     if on_malformed == FAIL:
-        line = F.when(F.col("_valid"), line).otherwise(F.raise_error(_malformed_message(lines)))
+        # In a filter, the check also runs where no column of the result is read.
+        failed = F.raise_error(_malformed_message(lines)).cast("boolean")
+        df = df.where(F.when(F.col("_valid"), True).otherwise(failed))
     else:
         df = df.where("_valid")
     keep = [c for c in lines.columns if c != col]
@@ -268,8 +270,7 @@ def best_query_per_host_daily(daily: DataFrame, min_clicks: int = 1) -> DataFram
 def host_hourly_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks per host and UTC hour of click time (``timestamp_ntz``); empty hours give no row."""
     timed = clicks.where(F.col("click_time").isNotNull())
-    hour = F.date_trunc("hour", "click_time").cast("timestamp_ntz").alias("hour")
-    return timed.groupBy("host", hour).agg(F.count(F.lit(1)).alias("clicks"))
+    return timed.groupBy("host", hour_of("click_time").alias("hour")).agg(F.count(F.lit(1)).alias("clicks"))
 
 
 def query_term_clicks(clicks: DataFrame) -> DataFrame:

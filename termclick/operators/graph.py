@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termclick.operators.components import connected_components
 from termclick.session import checkpoint_dir
 
 
@@ -63,43 +64,15 @@ def related_hosts(counts: DataFrame, min_shared: int = 3) -> DataFrame:
     return shared.where(F.col("shared_queries") >= min_shared).select("host_a", "host_b", "shared_queries")
 
 
-class NoConvergenceError(RuntimeError):
-    """Label propagation did not settle within the allowed iterations."""
-
-
-def click_graph_components(counts: DataFrame, max_iterations: int = 200) -> DataFrame:
+def click_graph_components(counts: DataFrame) -> DataFrame:
     """Connected components of the host-query graph, labelled by their smallest host.
 
-    Returns ``host``, ``component`` and ``hosts_in_component``.  Each round
-    passes the smallest host label from hosts to their queries and back, then
-    lets every host adopt its label's own label (pointer jumping), which
-    shortens long chains.  Labels only decrease, so the loop ends when a round
-    changes nothing.  Every round's labels are checkpointed to the session's
-    checkpoint folder, which keeps the plan small and survives lost executors.
+    Returns ``host``, ``component`` and ``hosts_in_component``.  Each query
+    links its hosts to its smallest one, which keeps the components and needs
+    one row per click pair however popular the query is.
     """
-    edges = _pairs(counts)
-    labels = edges.select("host").distinct().withColumn("label", F.col("host")).checkpoint()
-    for _ in range(max_iterations):
-        query_label = edges.join(labels, "host").groupBy("query").agg(F.min("label").alias("label"))
-        host_label = (
-            edges.join(query_label, "query").groupBy("host").agg(F.min("label").alias("label"))
-        )
-        hop = host_label.select(F.col("host").alias("label"), F.col("label").alias("_next"))
-        jumped = host_label.join(hop, "label", "left").select(
-            "host", F.least("label", F.coalesce("_next", "label")).alias("label")
-        )
-        new_labels = jumped.checkpoint()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "host")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("hosts_in_component"))
-            return labels.join(sizes, "label").select(
-                "host", F.col("label").alias("component"), "hosts_in_component"
-            )
-    raise NoConvergenceError(f"components did not settle within {max_iterations} rounds")
+    pairs = _pairs(counts)
+    smallest = pairs.groupBy("query").agg(F.min("host").alias("smallest"))
+    labels = connected_components(pairs.join(smallest, "query").select("host", "smallest").distinct())
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("hosts_in_component"))
+    return labels.join(sizes, "component").select(F.col("node").alias("host"), "component", "hosts_in_component")

@@ -1,22 +1,26 @@
 """Keeping stored results current as new data arrives in batches.
 
-Both jobs merge each batch's aggregate into a stored keyed table (see
-:mod:`termclick.plans.versions`), so a batch costs work in proportion to the
-batch plus the size of the aggregated table, never the whole history.
+The term table keeps each run's counts apart and sums them when read.  Best
+queries merge each batch into a stored keyed table (see
+:mod:`termclick.plans.versions`).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termclick.functions.text import crawl_of
+from termclick.functions.text import distinct_term_array
 from termclick.operators import clicks as C
-from termclick.operators.terms import document_frequency_by_crawl
+from termclick.operators.components import saved
+from termclick.plans.jobs import move_folder
 from termclick.plans.versions import VersionedTable
 from termclick.sources.archive import DEFAULT_BYTES_PER_TASK, check_indexes, read_archive
 
 TERMS_SCHEMA = "term string, doc_freq bigint"
+ARCHIVES_SCHEMA = "path string, documents bigint, added bigint"
 COUNTS_SCHEMA = "host string, query string, clicks bigint"
 BEST_SCHEMA = "host string, query string, clicks bigint"
 NULL_BATCH = "<no ingestion time>"
@@ -35,27 +39,50 @@ def document_frequency_incremental(
     store: str,
     bytes_per_task: int = DEFAULT_BYTES_PER_TASK,
 ) -> DataFrame:
-    """Merge archives into a stored ``(term, doc_freq)`` table, one crawl folder at a time.
-
-    Crawls are applied in ascending date.  The archives are read once: their
-    counts per (crawl, term) are computed in one pass and checkpointed, and
-    each crawl not applied before then adds its counts to the stored table.
-    Commits are keyed by crawl, so re-running, or resuming after a stop,
-    never counts a crawl twice.  Returns the stored table after the last
-    crawl.
+    """Add archives to a stored term table and return ``term, doc_freq`` over all archives so far.
+
+    Only archives whose path is not yet recorded are read, so running again or adding archives to a
+    crawl later counts each once.  A run writes its own counts and the record of its archives
+    into one folder, which becomes part of the table by a single move: a stop
+    before it leaves the table as it was.
     """
-    terms = VersionedTable(spark, f"{store.rstrip('/')}/terms")
     check_indexes(data_files, index_files)
-    done = terms.applied()
-    pending = data_files.where(~crawl_of("path").isin(list(done))) if done else data_files
-    per_crawl = document_frequency_by_crawl(read_archive(pending, index_files, bytes_per_task)).checkpoint()
-    crawls = [r["crawl"] for r in per_crawl.select("crawl").distinct().orderBy("crawl").collect()]
-    for crawl in crawls:
-        if crawl in terms.applied():
-            continue
-        counts = per_crawl.where(F.col("crawl") == crawl).select("term", "doc_freq")
-        terms.commit(_merge_counts(terms.read(TERMS_SCHEMA), counts, ["term"], "doc_freq"), crawl)
-    return terms.read(TERMS_SCHEMA)
+    pending = data_files.join(applied_archives(spark, store).select("path"), "path", "left_anti")
+    if pending.select("path").take(1):
+        indexes = index_files.withColumn("data_path", F.regexp_replace("path", r"\.idx$", ""))
+        own = indexes.join(pending.select(F.col("path").alias("data_path")), "data_path", "left_semi").drop("data_path")
+        read = read_archive(pending, own, bytes_per_task).where("status = 'ok'")
+        # The null term stands for the document itself.
+        found = F.concat(F.array(F.lit(None).cast("string")), distinct_term_array("text"))
+        counts = saved(
+            read.select("path", F.explode(found).alias("term")).groupBy("path", "term").agg(F.count("*").alias("n")),
+            "archive-terms",
+        )
+        draft = f"{store.rstrip('/')}/drafts/{uuid.uuid4().hex}"
+        terms = counts.where("term is not null").groupBy("term").agg(F.sum("n").alias("doc_freq"))
+        terms.write.parquet(f"{draft}/terms")
+        per_archive = counts.groupBy("path").agg(
+            F.sum(F.when(F.col("term").isNull(), F.col("n"))).alias("documents"),
+            F.sum(F.when(F.col("term").isNotNull(), F.col("n"))).alias("added"),
+        )
+        record = pending.select("path").join(per_archive, "path", "left").na.fill(0, ["documents", "added"])
+        record.write.parquet(f"{draft}/archives")
+        move_folder(spark, draft, f"{store.rstrip('/')}/runs/{uuid.uuid4().hex}")
+    return _runs(spark, store, "terms", TERMS_SCHEMA).groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"))
+
+
+def applied_archives(spark: SparkSession, store: str) -> DataFrame:
+    """The archives in a stored term table: ``path``, readable ``documents``, and what each ``added`` to all counts."""
+    return _runs(spark, store, "archives", ARCHIVES_SCHEMA)
+
+
+def _runs(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
+    """One part of all runs that a store holds; empty before the first."""
+    runs = f"{store.rstrip('/')}/runs"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(runs)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{runs}/*/{part}")
 
 
 def best_query_incremental(

@@ -181,22 +181,25 @@ def click_log_ingest(spark: SparkSession, lines: DataFrame, target: str, quarant
     staging = f"{target.rstrip('/')}_staging"
     require_new_output(spark, staging)
     tagged.write.mode("errorifexists").partitionBy("_kind").parquet(staging)
-    _move(spark, f"{staging}/_kind=clicks", target)
-    _move(spark, f"{staging}/_kind=quarantine", quarantine)
+    move_folder(spark, f"{staging}/_kind=clicks", target)
+    move_folder(spark, f"{staging}/_kind=quarantine", quarantine)
     _remove_own_folder(spark, staging)
     clicks_cols = ["log_file", "line_no", "query", "url", "host", "click_time", "ingested_at"]
     return spark.read.schema(tagged.select(*clicks_cols).schema).parquet(target)
 
 
-def _move(spark: SparkSession, src: str, dst: str) -> None:
+def move_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder to a new place; an absent one becomes an empty folder there."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
     fs = s.getFileSystem(conf)
-    if fs.exists(s):
-        fs.rename(s, d)
-    else:
+    if not fs.exists(s):
         fs.mkdirs(d)
+        return
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}; the data is still in {src}")
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:

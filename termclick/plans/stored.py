@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termclick.operators import clicks as C
-from termclick.operators import graph, quality, terms
+from termclick.operators import graph, quality, sessions, terms
 from termclick.operators.clustering import document_clusters as _document_clusters
 from termclick.plans import incremental, jobs
 from termclick.session import checkpoint_dir
 from termclick.sources import archive
-from termclick.sources.tables import archive_tables, click_log_table
+from termclick.sources.tables import USER_CLICK_LOG, archive_tables, click_log_table, read_table
 from termclick.sources.textio import read_tsv_lines, write_tsv
 
 FILTER_MIN_CLICKS = 5
@@ -263,6 +263,24 @@ def document_frequency_incremental(spark: SparkSession, folder: str) -> DataFram
     return incremental.document_frequency_incremental(spark, data, index, new_output_folder(spark, "terms"))
 
 
+def applied_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the stored archives to a new term table; return its record of them."""
+    data, index = archive_tables(spark, folder)
+    store = new_output_folder(spark, "terms")
+    incremental.document_frequency_incremental(spark, data, index, store)
+    return incremental.applied_archives(spark, store)
+
+
+def click_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Click sessions per host and user in the stored user click log."""
+    return sessions.click_sessions(sessions.user_clicks(read_table(spark, folder, USER_CLICK_LOG)))
+
+
+def query_reformulations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which query users click on next after another, in the stored user click log."""
+    return sessions.query_reformulations(sessions.user_clicks(read_table(spark, folder, USER_CLICK_LOG)))
+
+
 def best_query_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the stored click log batch by batch (by ingestion time); return the final best queries."""
     return incremental.best_query_incremental(spark, lines(spark, folder), new_output_folder(spark, "best"))

@@ -3,7 +3,7 @@
 Spark's built-in parquet tables have no atomic merge, so an updated table is
 written as a new immutable version in a fresh folder, and the update becomes
 visible only when a small commit entry naming that folder and the batch is
-created (an atomic create-if-absent on the file system).  Consequences:
+moved into place (an atomic rename on the file system).  Consequences:
 
 * a batch whose commit entry exists is never applied again;
 * a stop at any point before the commit leaves only an unused folder, and
@@ -87,12 +87,16 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(folder)
         entry = json.dumps({"version": version, "batch": batch, "folder": folder})
         target = self._path(f"{self.root}/{LOG}/{version:010d}.json")
-        # Create-if-absent: a concurrent writer that took this version first
-        # makes this fail instead of being overwritten.
-        out = self._fs.create(target, False)
+        # Written in full under another name first, so that a stop never
+        # leaves half an entry. The move fails if a concurrent writer took
+        # this version.
+        draft = self._path(f"{self.root}/{LOG}/{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(entry.encode("utf-8")))
         finally:
             out.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise OSError(f"version {version} of {self.root} was committed by another writer")
         self._known = [*entries, json.loads(entry)]
         return True

@@ -450,11 +450,17 @@ def _read_archive_with_bytes(
         "end",
         "lengths",
         "file_length",
-        F.substring(
-            "content",
-            (F.col("start") + 1).cast("int"),
-            F.greatest(F.lit(0), F.least("end", "file_length") - F.col("start")).cast("int"),
-        ).alias("data"),
+        # A damaged index may name places far beyond the file's end; those have no bytes.
+        F.when(
+            F.col("start") < F.col("file_length"),
+            F.substring(
+                "content",
+                (F.col("start") + 1).cast("int"),
+                (F.least("end", "file_length") - F.col("start")).cast("int"),
+            ),
+        )
+        .otherwise(F.lit(b"").cast("binary"))
+        .alias("data"),
     )
     # An index whose data file is absent still gives its rows: nothing of
     # the file exists, so its records read as truncated.  Finding them needs
@@ -544,14 +550,13 @@ def read_archive_files(
             data_files.select("path")
             .join(indexed, "path", "left_anti")
             .orderBy("path")
-            .limit(1000)
-            .collect()
         )
-        really_missing = [r["path"] for r in absent if _confirm_missing_with_filesystem(spark, r["path"])]
-        if really_missing:
-            raise MissingIndexError(f"archive data file has no index: {really_missing[0]}")
+        for row in absent.toLocalIterator():
+            if _confirm_missing_with_filesystem(spark, row["path"]):
+                raise MissingIndexError(f"archive data file has no index: {row['path']}")
     chunks = plan_archive_chunks(index_files, bytes_per_task)
     sizes = data_files.select("path", F.col("length").alias("file_length"))
-    located = chunks.join(sizes, "path")
+    # Records of an index whose data file is absent or empty read as truncated.
+    located = chunks.join(sizes, "path", "left").na.fill(0, ["file_length"])
     spread = located.repartition(_task_count(spark, total, bytes_per_task), "path", "chunk_no")
     return spread.mapInArrow(_read_chunk_files, RECORD_SCHEMA).select(*RECORD_COLUMNS)

@@ -3,7 +3,8 @@
 A data set folder holds one parquet table per input: ``archive_data`` and
 ``archive_index`` (whole archive files as rows: ``path``, ``modified_at``,
 ``length``, ``content``) and ``click_log`` (one row per log line:
-``log_file``, ``line_no``, ``line``, ``ingested_at``).
+``log_file``, ``line_no``, ``line``, ``ingested_at``); ``user_click_log`` is one
+whose lines name the user.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 ARCHIVE_DATA = "archive_data"
 ARCHIVE_INDEX = "archive_index"
 CLICK_LOG = "click_log"
+USER_CLICK_LOG = "user_click_log"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

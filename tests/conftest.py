@@ -48,10 +48,3 @@ def sf01(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def rows(df, *cols):
-    """Rows of ``df`` as sorted tuples (optionally of the given columns)."""
-    if cols:
-        df = df.select(*cols)
-    return sorted(tuple(r) for r in df.collect())

@@ -8,7 +8,7 @@ import struct
 import pyarrow.parquet as pq
 import pytest
 from archive_files import archive_tables, brute_force_records, encode_archive, write_archive_files
-from conftest import rows
+from result_rows import rows
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -199,3 +199,27 @@ def test_index_decoding_matches_reference_sql(spark, data_root, name):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW archive_index AS SELECT * FROM read_parquet('{folder}/archive_index.parquet')")
     assert rows(stored.read_archive_index(spark, folder)) == sorted(con.execute(READ_ARCHIVE_INDEX).fetchall())
+
+
+def test_index_entries_far_beyond_the_file_read_as_truncated(spark, tmp_path):
+    data, _ = encode_archive(["one"])
+    index = struct.pack("<3I", len(data), 4_294_967_295, len(data))
+    archives = {"corpus/crawl=2026-11-01/a.z": (data, index), "corpus/crawl=2026-11-01/gone.z": (b"", index)}
+    table = read_archive(*archive_tables(spark, archives))
+    write_archive_files(str(tmp_path), archives)
+    files = read_archive_files(spark, str(tmp_path))
+    for df in (table, files):
+        assert sorted((r.record_no, r.status) for r in df.collect() if r.path.endswith("a.z")) == [
+            (0, "ok"),
+            (1, "truncated"),
+            (2, "truncated"),
+        ]
+        assert [r.status for r in df.collect() if r.path.endswith("gone.z")] == ["truncated"] * 3
+
+
+def test_missing_index_is_found_behind_many_empty_ones(spark, tmp_path):
+    data, _ = encode_archive(["one"])
+    archives = {f"crawl=2026-11-01/{i:04d}.z": (data, b"") for i in range(1001)}
+    write_archive_files(str(tmp_path), archives | {"crawl=2026-11-01/zz.z": (data, None)})
+    with pytest.raises(MissingIndexError, match="zz.z"):
+        read_archive_files(spark, str(tmp_path))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import rows
+from result_rows import rows
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
@@ -195,3 +195,24 @@ def test_click_time_rejects_impossible_days(spark):
     )
     got = [r.click_time for r in C.parsed_clicks(df).orderBy("line_no").collect()]
     assert got == [dt.datetime(2024, 2, 29), None, None, None]
+
+
+def test_fail_mode_fails_when_only_rows_are_counted(spark):
+    with pytest.raises((PySparkException, CapturedException), match="malformed click log line"):
+        C.parse_clicks(lines(spark, ["q\tu", "broken"])).count()
+
+
+def test_click_time_with_a_carriage_return_is_none(spark):
+    df = lines(spark, ["q\thttp://h/\t2026-11-02T10:00:00Z\r"])
+    assert C.parsed_clicks(df).first()["click_time"] is None
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = lines(spark, ["q\thttp://h/\t2026-03-29T01:30:00Z", "q\thttp://h/\t2026-03-29T02:30:00Z", "q\thttp://h/\t2026-03-29T03:30:00Z"])
+        got = rows(C.host_hourly_clicks(C.parsed_clicks(df)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [("h", dt.datetime(2026, 3, 29, hour), 1) for hour in (1, 2, 3)]

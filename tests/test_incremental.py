@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from archive_files import archive_tables, encode_archive
-from conftest import rows
+from result_rows import rows
 
 from termclick.operators import clicks as C
 from termclick.operators.terms import document_frequency
@@ -64,3 +64,19 @@ def test_best_query_incremental_matches_full_run(spark, tmp_path):
     assert rows(incremental.best_query_incremental(spark, lines, store)) == got
     quarantined = spark.read.parquet(f"{store}/quarantine").select("line").collect()
     assert [r.line for r in quarantined] == ["broken line"]
+
+
+def test_archives_that_join_an_applied_crawl_are_counted_once(spark, tmp_path):
+    store = str(tmp_path / "store")
+    first = dict(list(ARCHIVES.items())[:1])
+    incremental.document_frequency_incremental(spark, *archive_tables(spark, first), store)
+    data, index = archive_tables(spark, ARCHIVES)
+    for _ in range(2):
+        got = rows(incremental.document_frequency_incremental(spark, data, index, store))
+        assert got == rows(document_frequency(read_archive(data, index)))
+        record = rows(incremental.applied_archives(spark, store))
+        assert [(path[-8:], documents, added) for path, documents, added in record] == [
+            ("a-copy.z", 3, 4),
+            ("1-01/a.z", 3, 4),
+            ("1-03/b.z", 2, 3),
+        ]

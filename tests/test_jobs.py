@@ -7,12 +7,12 @@ import os
 
 import pytest
 from archive_files import archive_tables, encode_archive, write_archive_files
-from conftest import rows
+from result_rows import rows
 
 from termclick.operators.clicks import MalformedLineError
 from termclick.plans import jobs
 from termclick.sources.archive import MissingIndexError
-from termclick.sources.textio import read_click_log, write_tsv
+from termclick.sources.textio import read_tsv_lines, read_click_log, write_tsv
 
 # Made-up click log lines for the tests.
 CLEAN_LOG = [
@@ -162,3 +162,9 @@ def test_line_numbers_survive_files_read_in_many_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(got) == 2003
     assert all(r.value.split("\t")[0] == f"q{r.line_no}" for r in got)
+
+
+def test_tsv_lines_may_hold_carriage_returns(spark, tmp_path):
+    df = spark.createDataFrame([("h", "q\rx", 1)], "host string, query string, clicks bigint")
+    write_tsv(df, str(tmp_path / "out"), ["host"])
+    assert [r.value for r in read_tsv_lines(spark, str(tmp_path / "out")).collect()] == ["h\tq\rx\t1"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import struct
 
 from archive_files import archive_tables, encode_archive
-from conftest import rows
+from result_rows import rows
 
 from termclick.operators import quality
 from termclick.operators.clustering import document_clusters
