@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -15,8 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CACHED_WORDS = 300_000  # distinct words whose features a task remembers
-PIECE = 1 << 20  # characters split into words at a time
-WORD = re.compile(r"\S+")
+
+
+def word_counts(text: str | None) -> Counter[str]:
+    """How often each word occurs in a whole text, words being what stands between white space."""
+    counts: Counter[str] = Counter()
+    for line in (text or "").split("\n"):
+        counts.update(line.split())
+    return counts
 
 
 def word_features(word: str, buckets: int, sizes: tuple[int, ...] = (3, 4)) -> list[int]:
@@ -31,10 +36,10 @@ def word_features(word: str, buckets: int, sizes: tuple[int, ...] = (3, 4)) -> l
 def document_features(text: str | None, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of a whole text and how often each occurs."""
     counts = np.zeros(buckets, np.int64)
-    for word, n in Counter(m[0] for m in WORD.finditer(text or "")).items():
+    for word, n in word_counts(text).items():
         np.add.at(counts, word_features(word, buckets), n)
     ids = np.flatnonzero(counts)
-    return ids.astype(np.int32), counts[ids]
+    return ids.astype(np.int32), counts[ids].astype(np.int32)
 
 
 @dataclass
@@ -77,7 +82,7 @@ class SubwordClassifier:
         return weights.astype(np.float64), float(self.bias[1] - self.bias[0])
 
 
-def fit(labelled: DataFrame, max_rows: int = 4000, buckets: int = 1 << 16) -> SubwordClassifier:
+def fit(labelled: DataFrame, max_rows: int = 2000, buckets: int = 1 << 16) -> SubwordClassifier:
     """Train on ``doc_id, text, label`` rows, at most ``max_rows`` of them.
 
     ``max_rows`` bounds what reaches the driver: each row as at most
@@ -101,7 +106,7 @@ def fit(labelled: DataFrame, max_rows: int = 4000, buckets: int = 1 << 16) -> Su
         .collect()
     )
     rows.sort(key=lambda r: (r["hash"], r["label"]))
-    examples = [(np.frombuffer(r["ids"], np.int32), np.frombuffer(r["counts"], np.int64), r["label"]) for r in rows]
+    examples = [(np.frombuffer(r["ids"], np.int32), np.frombuffer(r["counts"], np.int32), r["label"]) for r in rows]
     return SubwordClassifier.train(examples, buckets)
 
 
@@ -117,15 +122,16 @@ def scores(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[float, int]] = {}
+        weight = weights.tolist().__getitem__
 
         def score(text: str) -> float:
             total, n = 0.0, 0
-            for word, times in Counter(m[0] for m in WORD.finditer(text)).items():
+            for word, times in word_counts(text).items():
                 if (found := known.get(word)) is None:
                     if len(known) > CACHED_WORDS:
                         known.clear()
                     features = word_features(word, len(weights))
-                    found = known[word] = (float(weights[features].sum()), len(features))
+                    found = known[word] = (sum(map(weight, features)), len(features))
                 total += found[0] * times
                 n += found[1] * times
             odds = constant + total / max(n, 1)
@@ -144,7 +150,7 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 4000) -> DataFrame:
+def training_rows(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 2000) -> DataFrame:
     """Up to ``max_rows`` labelled documents that are not held out, chosen by a hash of the id."""
     chosen = (
         labels.where(~held_out() & F.col(label).isin(0, 1))
@@ -157,7 +163,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str = "quality", ma
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, max_rows: int = 2000) -> DataFrame:
     """``docs`` with ``score``: how likely each whole text is of good quality, learnt from ``labels``."""
     return scores(docs, fit(training_rows(docs, labels, max_rows=max_rows), max_rows))
 
