@@ -130,30 +130,35 @@ def best_query_per_host(counts: DataFrame, min_clicks: int = 1) -> DataFrame:
     return filter_min_clicks(top.select("host", "query", "clicks"), min_clicks)
 
 
-def compat_scores(counts: DataFrame) -> DataFrame:
-    """Score each query the way the original sort-based reducer counted it.
+def compat_scores(counts: DataFrame, min_clicks: int = 1) -> DataFrame:
+    """The queries of each host that can win, scored the way the original sort-based reducer counted them.
 
     Within a host, queries are visited in byte order.  A query's first click
     was never added, so it scores ``clicks - 1``; the empty query sorts first
     and matched the reducer's initial state, so it keeps all its clicks; the
     host's last query was never compared, so it scores 0.
+
+    Only one query scores less for being last, so the two queries that lead
+    before that rule hold both the winner and the truly most-clicked query.  They are picked
+    per task before the shuffle, and the last query is a maximum, so a host's
+    queries are never gathered.  Hosts with fewer than ``min_clicks`` clicks are left out.
     """
-    last = F.max("query").over(Window.partitionBy("host"))
-    score = (
-        F.when(F.col("query") == last, F.lit(0))
-        .when(F.col("query") == "", F.col("clicks"))
-        .otherwise(F.col("clicks") - 1)
+    plain = F.when(F.col("query") == "", F.col("clicks")).otherwise(F.col("clicks") - 1)
+    top = _first_per_group(counts.withColumn("score", plain), ["host"], [F.desc("score"), F.asc("query")], 2)
+    hosts = counts.groupBy("host").agg(F.max("query").alias("_last"), F.sum("clicks").alias("_total"))
+    score = F.when(F.col("query") == F.col("_last"), F.lit(0)).otherwise(F.col("score"))
+    return top.join(hosts.where(F.col("_total") >= min_clicks), "host").select(
+        "host", "query", "clicks", score.cast("bigint").alias("score")
     )
-    return counts.withColumn("score", score.cast("bigint"))
 
 
 def best_query_per_host_compat(counts: DataFrame, min_clicks: int = 1) -> DataFrame:
     """What the original reducer emits: the earliest query with the highest positive score.
 
     A host where nothing scores above 0 gets ``('', 0)``, which only passes a
-    ``min_clicks`` of 0 or less.  Both windows share one shuffle on ``host``.
+    ``min_clicks`` of 0 or less.
     """
-    scored = compat_scores(counts)
+    scored = compat_scores(counts, min_clicks)
     top = _first_per_group(scored, ["host"], [F.desc("score"), F.asc("query")])
     positive = F.col("score") > 0
     result = top.select(
@@ -169,8 +174,7 @@ def best_query_compat_diff(counts: DataFrame) -> DataFrame:
 
     ``best_query`` and ``best_clicks`` are the true best; ``compat_query`` and
     ``compat_clicks`` the original reducer's row (at a threshold of 1), null
-    where it emits none.  Both rankings share one shuffle on ``host``, and
-    the per-host pick reuses that partitioning, so the input is read once.
+    where it emits none.  Both rankings see at most two queries per host.
     """
     host = Window.partitionBy("host")
     ranked = (

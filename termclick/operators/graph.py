@@ -7,9 +7,10 @@ host and query populations rather than the click volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termclick.operators.clicks import _first_per_group
 from termclick.operators.components import connected_components
 from termclick.session import checkpoint_dir
 
@@ -41,24 +42,21 @@ def related_hosts(counts: DataFrame, min_shared: int = 3) -> DataFrame:
         raise ValueError("min_shared must be at least 1")
     pairs = _pairs(counts)
     popularity = pairs.groupBy("query").agg(F.count(F.lit(1)).alias("_hosts"))
-    per_host = Window.partitionBy("host")
-    ranked = (
-        pairs.join(popularity, "query")
-        .withColumn("_pos", F.row_number().over(per_host.orderBy("_hosts", "query")))
-        .withColumn("_size", F.count(F.lit(1)).over(per_host))
-    )
-    prefix = ranked.where(
-        (F.col("_size") >= min_shared) & (F.col("_pos") <= F.col("_size") - min_shared + 1)
-    ).select("host", "query")
-    a = prefix.select(F.col("host").alias("host_a"), "query")
-    b = prefix.select(F.col("host").alias("host_b"), "query")
-    candidates = a.join(b, "query").where(F.col("host_a") < F.col("host_b")).select("host_a", "host_b").distinct()
-    queries_a = pairs.select(F.col("host").alias("host_a"), "query")
-    queries_b = pairs.select(F.col("host").alias("host_b"), "query")
+    ranked = pairs.join(popularity, "query")
+    sizes = pairs.groupBy("host").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= min_shared)
+    # The first n - t + 1 queries are all but the t - 1 most common, and those are few: no host's list is sorted whole.
+    if min_shared > 1:
+        common = _first_per_group(ranked, ["host"], [F.desc("_hosts"), F.desc("query")], min_shared - 1)
+        ranked = ranked.join(common.select("host", "query"), ["host", "query"], "left_anti")
+    prefix = ranked.join(sizes, "host").select("query", F.struct("_size", "host").alias("_host"))
+    fewer, more = prefix.withColumnRenamed("_host", "fewer"), prefix.withColumnRenamed("_host", "more")
+    candidates = fewer.join(more, "query").where(F.col("fewer") < F.col("more"))
+    candidates = candidates.select(F.col("fewer.host").alias("fewer"), F.col("more.host").alias("more")).distinct()
+    # The host with fewer queries is expanded, so a host with very many is only looked up by (host, query).
     shared = (
-        candidates.join(queries_a, "host_a")
-        .join(queries_b, ["host_b", "query"])
-        .groupBy("host_a", "host_b")
+        candidates.join(pairs.withColumnRenamed("host", "fewer"), "fewer")
+        .join(pairs.withColumnRenamed("host", "more"), ["more", "query"])
+        .groupBy(F.least("fewer", "more").alias("host_a"), F.greatest("fewer", "more").alias("host_b"))
         .agg(F.count(F.lit(1)).alias("shared_queries"))
     )
     return shared.where(F.col("shared_queries") >= min_shared).select("host_a", "host_b", "shared_queries")

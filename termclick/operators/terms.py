@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termclick.functions.text import crawl_of, distinct_term_array, term_array
+from termclick.operators.components import saved
 
 DOC_KEY = ["path", "record_no"]
 
@@ -73,22 +74,27 @@ def top_terms(records: DataFrame, n: int = 1000) -> DataFrame:
     return _ranked(df, [F.desc("doc_freq"), F.asc("term")], n)
 
 
-def readable_document_count(records: DataFrame) -> Column:
-    """The number of 'ok' documents, as a scalar column usable in any projection."""
-    return readable(records).agg(F.count(F.lit(1))).scalar()
-
-
 def term_idf(records: DataFrame) -> DataFrame:
-    """Every term with ``doc_freq`` and ``idf = ln(N / doc_freq)``, N the number of 'ok' documents."""
-    n = readable_document_count(records)
-    df = document_frequency(records)
-    return df.select("term", "doc_freq", F.ln(n / F.col("doc_freq")).alias("idf"))
+    """Every term with ``doc_freq`` and ``idf = ln(N / doc_freq)``, N the number of 'ok' documents.
+
+    Each document also counts once for a null term, whose frequency is N, so the
+    documents are read once; the counts are stored before N is taken from them.
+    """
+    none = F.array(F.lit(None).cast("string"))
+    found = readable(records).select(F.explode(F.concat(none, distinct_term_array("text"))).alias("term"))
+    counts = saved(found.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")), "document-frequency")
+    n = counts.where("term is null").select("doc_freq").scalar()
+    return counts.where("term is not null").select("term", "doc_freq", F.ln(n / F.col("doc_freq")).alias("idf"))
 
 
 def document_tfidf(records: DataFrame) -> DataFrame:
-    """Every document's terms with ``tf`` (occurrences) and ``weight = tf * idf``."""
-    tf = tokenize(records).groupBy(*DOC_KEY, "term").agg(F.count(F.lit(1)).alias("tf"))
-    idf = term_idf(records).select("term", "idf")
+    """Every document's terms with ``tf`` (occurrences) and ``weight = tf * idf``.
+
+    The readable documents are stored once, so that archives are decoded once for both factors.
+    """
+    docs = saved(readable(records).select(*DOC_KEY, "text", "status"), "readable-documents")
+    tf = tokenize(docs).groupBy(*DOC_KEY, "term").agg(F.count(F.lit(1)).alias("tf"))
+    idf = term_idf(docs).select("term", "idf")
     return tf.join(idf, "term").select(
         *DOC_KEY, "term", "tf", (F.col("tf") * F.col("idf")).alias("weight")
     )

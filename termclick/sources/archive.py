@@ -376,7 +376,9 @@ def _open_range_reader(path: str):
         return open(local, "rb")
     from pyarrow import fs
 
-    filesystem, inner = fs.FileSystem.from_uri(path)
+    # Hadoop's names for the S3 scheme are unknown to pyarrow.
+    scheme, _, rest = path.partition("://")
+    filesystem, inner = fs.FileSystem.from_uri(f"s3://{rest}" if scheme in ("s3a", "s3n") else path)
     return filesystem.open_input_file(inner)
 
 

@@ -50,3 +50,16 @@ def test_click_scan_reads_only_needed_columns(spark, sf001):
 def test_best_query_limits_rows_before_the_shuffle(spark, sf001):
     plan = plan_of(stored.best_query_per_host(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_compatible_ranking_keeps_few_rows_per_task_and_counts_clicks_once(spark, sf001):
+    best = stored.best_query_per_host_compat(spark, sf001)
+    best.collect()
+    plan = plan_of(best)
+    assert "WindowGroupLimit" in plan
+    assert "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["term_idf", "document_tfidf"])
+def test_term_weights_start_from_stored_documents(spark, sf001, name):
+    assert "MapInArrow" not in plan_of(getattr(stored, name)(spark, sf001))
