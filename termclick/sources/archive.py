@@ -74,8 +74,8 @@ class MissingIndexError(RuntimeError):
 # Listing files
 
 
-def load_archive_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """List the archive data files and index files under ``path`` (a folder or glob).
+def load_archive_files(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """List the archive data files and index files under ``path`` (a folder or glob, or a list of paths).
 
     Returns ``(data_files, index_files)``, both with columns ``path``,
     ``modified_at``, ``length`` and ``content``.  ``content`` is read lazily:
@@ -532,7 +532,7 @@ def _confirm_missing_with_filesystem(spark: SparkSession, data_path: str) -> boo
 
 
 def read_archive_files(
-    spark: SparkSession, path: str, bytes_per_task: int = DEFAULT_BYTES_PER_TASK
+    spark: SparkSession, path: str | list[str], bytes_per_task: int = DEFAULT_BYTES_PER_TASK
 ) -> DataFrame:
     """Read every archive under ``path`` with ranged reads: one row per indexed record.
 
