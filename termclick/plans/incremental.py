@@ -1,8 +1,8 @@
-"""Keeping stored results current as new data arrives in batches.
+"""Keeping stored results current as new data arrives.
 
-The term table keeps each run's counts apart and sums them when read.  Best
-queries merge each batch into a stored keyed table (see
-:mod:`termclick.plans.versions`).
+Every run adds one folder with its own counts and the record of what it
+applied.  The folder joins the store by a single move, so a stop before it
+leaves the store as it was, and counts are summed when they are read.
 """
 
 from __future__ import annotations
@@ -15,21 +15,16 @@ from pyspark.sql import functions as F
 from termclick.functions.text import distinct_term_array
 from termclick.operators import clicks as C
 from termclick.operators.components import saved
+from termclick.plans.batches import read_parts
 from termclick.plans.jobs import move_folder
-from termclick.plans.versions import VersionedTable
 from termclick.sources.archive import DEFAULT_BYTES_PER_TASK, check_indexes, read_archive
 
 TERMS_SCHEMA = "term string, doc_freq bigint"
 ARCHIVES_SCHEMA = "path string, documents bigint, added bigint"
 COUNTS_SCHEMA = "host string, query string, clicks bigint"
-BEST_SCHEMA = "host string, query string, clicks bigint"
-NULL_BATCH = "<no ingestion time>"
-
-
-def _merge_counts(current: DataFrame, batch: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Add ``batch`` counts to ``current`` by key; new keys are inserted."""
-    both = current.unionByName(batch)
-    return both.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+BEST_SCHEMA = "host string, query string, clicks bigint, host_clicks bigint"
+DELIVERIES_SCHEMA = "log_file string, ingested_at timestamp_ntz"
+MALFORMED_SCHEMA = "log_file string, line_no bigint, line string"
 
 
 def document_frequency_incremental(
@@ -42,9 +37,7 @@ def document_frequency_incremental(
     """Add archives to a stored term table and return ``term, doc_freq`` over all archives so far.
 
     Only archives whose path is not yet recorded are read, so running again or adding archives to a
-    crawl later counts each once.  A run writes its own counts and the record of its archives
-    into one folder, which becomes part of the table by a single move: a stop
-    before it leaves the table as it was.
+    crawl later counts each once.
     """
     check_indexes(data_files, index_files)
     pending = data_files.join(applied_archives(spark, store).select("path"), "path", "left_anti")
@@ -58,7 +51,7 @@ def document_frequency_incremental(
             read.select("path", F.explode(found).alias("term")).groupBy("path", "term").agg(F.count("*").alias("n")),
             "archive-terms",
         )
-        draft = f"{store.rstrip('/')}/drafts/{uuid.uuid4().hex}"
+        draft = _draft(store)
         terms = counts.where("term is not null").groupBy("term").agg(F.sum("n").alias("doc_freq"))
         terms.write.parquet(f"{draft}/terms")
         per_archive = counts.groupBy("path").agg(
@@ -67,7 +60,7 @@ def document_frequency_incremental(
         )
         record = pending.select("path").join(per_archive, "path", "left").na.fill(0, ["documents", "added"])
         record.write.parquet(f"{draft}/archives")
-        move_folder(spark, draft, f"{store.rstrip('/')}/runs/{uuid.uuid4().hex}")
+        _add_run(spark, draft, store)
     return _runs(spark, store, "terms", TERMS_SCHEMA).groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"))
 
 
@@ -76,71 +69,59 @@ def applied_archives(spark: SparkSession, store: str) -> DataFrame:
     return _runs(spark, store, "archives", ARCHIVES_SCHEMA)
 
 
+def _draft(store: str) -> str:
+    """A new folder for what a run writes before it joins the store."""
+    return f"{store.rstrip('/')}/drafts/{uuid.uuid4().hex}"
+
+
+def _add_run(spark: SparkSession, draft: str, store: str) -> None:
+    move_folder(spark, draft, f"{store.rstrip('/')}/runs/{uuid.uuid4().hex}")
+
+
 def _runs(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
     """One part of all runs that a store holds; empty before the first."""
-    runs = f"{store.rstrip('/')}/runs"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(runs)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{runs}/*/{part}")
+    return read_parts(spark, f"{store.rstrip('/')}/runs", schema, f"*/{part}")
 
 
-def best_query_incremental(
-    spark: SparkSession, lines: DataFrame, store: str, min_clicks: int = 1
-) -> DataFrame:
-    """Maintain host-query click counts and each host's best query, batch by ingestion time.
-
-    ``lines`` are click log rows with ``ingested_at``; rows sharing an
-    ingestion time form one batch, rows without one the first batch.  The
-    lines are read once: counts per (batch, host, query) are computed in one
-    pass and checkpointed, and malformed lines are written to a quarantine
-    table partitioned by batch.  Each batch not applied before then merges
-    its counts into the stored counts, and the best query is recomputed only
-    for the hosts it touched; the other hosts' rows are carried over.
-    Returns the stored best-query table after the last batch.
+def best_query_incremental(spark: SparkSession, lines: DataFrame, store: str, min_clicks: int = 1) -> DataFrame:
+    """Add click log deliveries to stored host-query counts and return each host's best query so far.
+
+    A delivery is what ``lines`` holds of one ``log_file`` with one
+    ``ingested_at`` (which may be null).  Deliveries already recorded are left
+    out, so running again changes nothing.  All new ones are applied in one
+    pass: their counts are added, their malformed lines are set aside, and the best
+    query is worked out anew only for the hosts they touch.
     """
-    root = store.rstrip("/")
-    counts_table = VersionedTable(spark, f"{root}/counts")
-    best_table = VersionedTable(spark, f"{root}/best")
-    batch_key = F.coalesce(F.col("ingested_at").cast("string"), F.lit(NULL_BATCH))
-    keyed = lines.withColumn("batch", batch_key)
-    _quarantine_by_batch(keyed, f"{root}/quarantine")
-    per_batch = (
-        C.parsed_clicks(keyed, on_malformed=C.DROP)
-        .groupBy("batch", "host", "query")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-        .checkpoint()
-    )
-    order = keyed.select("batch", "ingested_at").distinct().orderBy(F.asc_nulls_first("ingested_at")).collect()
-    for row in order:
-        batch = row["batch"]
-        if batch in best_table.applied():
-            continue
-        batch_counts = per_batch.where(F.col("batch") == batch).select("host", "query", "clicks")
-        if batch not in counts_table.applied():
-            merged = _merge_counts(counts_table.read(COUNTS_SCHEMA), batch_counts, ["host", "query"], "clicks")
-            counts_table.commit(merged, batch)
-        counts = counts_table.read(COUNTS_SCHEMA)
-        touched = batch_counts.select("host").distinct()
-        fresh = C.best_query_per_host(counts.join(touched, "host", "left_semi"), min_clicks)
-        kept = best_table.read(BEST_SCHEMA).join(touched, "host", "left_anti")
-        best_table.commit(kept.unionByName(fresh), batch)
-    return best_table.read(BEST_SCHEMA)
-
-
-def _quarantine_by_batch(keyed: DataFrame, target: str) -> None:
-    """Write malformed lines with their batch key, one partition per batch, replacing only those batches."""
-    checked = C.with_validity(keyed, "line")
-    (
-        checked.where(~F.col("_valid"))
-        .select("log_file", "line_no", "line", "batch")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(target)
-    )
+    applied = _runs(spark, store, "deliveries", DELIVERIES_SCHEMA).toDF("known_file", "known_time")
+    known = F.col("log_file").eqNullSafe(F.col("known_file")) & F.col("ingested_at").eqNullSafe(F.col("known_time"))
+    pending = lines.join(applied, known, "left_anti")
+    deliveries = saved(pending.select("log_file", "ingested_at").distinct(), "deliveries")
+    if deliveries.take(1):
+        draft = _draft(store)
+        deliveries.write.parquet(f"{draft}/deliveries")
+        C.malformed_click_lines(pending).write.parquet(f"{draft}/malformed")
+        C.host_query_clicks(C.parsed_clicks(pending, on_malformed=C.DROP)).write.parquet(f"{draft}/counts")
+        added = spark.read.schema(COUNTS_SCHEMA).parquet(f"{draft}/counts")
+        counts = _summed(_runs(spark, store, "counts", COUNTS_SCHEMA).union(added))
+        touched = counts.join(added.select("host").distinct(), "host", "left_semi")
+        # A host's clicks only ever grow, so their sum tells which of its stored rows is the latest.
+        totals = touched.groupBy("host").agg(F.sum("clicks").alias("host_clicks"))
+        C.best_query_per_host(touched).join(totals, "host").write.parquet(f"{draft}/best")
+        _add_run(spark, draft, store)
+    latest = F.max_by(F.struct("query", "clicks"), "host_clicks").alias("best")
+    best = _runs(spark, store, "best", BEST_SCHEMA).groupBy("host").agg(latest).select("host", "best.*")
+    return C.filter_min_clicks(best, min_clicks)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("host", "query").agg(F.sum("clicks").alias("clicks"))
 
 
 def latest_counts(spark: SparkSession, store: str) -> DataFrame:
     """The stored host-query counts of :func:`best_query_incremental`."""
-    return VersionedTable(spark, f"{store.rstrip('/')}/counts").read(COUNTS_SCHEMA)
+    return _summed(_runs(spark, store, "counts", COUNTS_SCHEMA))
+
+
+def malformed_lines(spark: SparkSession, store: str) -> DataFrame:
+    """The malformed click log lines that :func:`best_query_incremental` set aside."""
+    return _runs(spark, store, "malformed", MALFORMED_SCHEMA)

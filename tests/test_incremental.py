@@ -10,7 +10,7 @@ from result_rows import rows
 from termclick.operators import clicks as C
 from termclick.operators.terms import document_frequency
 from termclick.plans import incremental
-from termclick.plans.versions import VersionedTable
+from termclick.plans.batches import read_parts, write_batch
 from termclick.sources.archive import read_archive
 
 ARCHIVES = {
@@ -20,13 +20,13 @@ ARCHIVES = {
 }
 
 
-def test_versioned_table_applies_a_batch_once(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    df = spark.createDataFrame([("a", 1)], "k string, v bigint")
-    assert table.commit(df, "b1") is True
-    assert table.commit(df.union(df), "b1") is False
-    assert rows(table.read("k string, v bigint")) == [("a", 1)]
-    assert table.applied() == {"b1"}
+def test_a_batch_written_again_replaces_only_its_own_rows(spark, tmp_path):
+    folder, schema = str(tmp_path / "t"), "k string, v bigint"
+    assert rows(read_parts(spark, folder, schema)) == []
+    one, two = spark.createDataFrame([("a", 1)], schema), spark.createDataFrame([("b", 2)], schema)
+    for batch_id, df in [(1, one), (2, two), (2, two)]:
+        write_batch(df, folder, batch_id)
+    assert rows(read_parts(spark, folder, schema).select("k", "v")) == [("a", 1), ("b", 2)]
 
 
 def test_document_frequency_incremental_matches_full_run(spark, tmp_path):
@@ -62,10 +62,23 @@ def test_best_query_incremental_matches_full_run(spark, tmp_path):
     assert got == rows(C.best_query_per_host(counts)) == [("a.test", "apple", 3), ("b.test", "pear", 1)]
     assert rows(incremental.latest_counts(spark, store)) == rows(counts)
     assert rows(incremental.best_query_incremental(spark, lines, store)) == got
-    quarantined = spark.read.parquet(f"{store}/quarantine").select("line").collect()
+    quarantined = incremental.malformed_lines(spark, store).select("line").collect()
     assert [r.line for r in quarantined] == ["broken line"]
 
 
+def test_later_deliveries_without_a_time_are_counted(spark, tmp_path):
+    # Made-up click log rows: a second file, also without ingestion time, overturns the first one's best query.
+    first = [("f1", 1, "apple\thttp://a.test/", None), ("f1", 2, "fig\thttp://b.test/", None)]
+    later = [("f2", n, "pear\thttp://a.test/", None) for n in (1, 2)]
+    schema, store = "log_file string, line_no bigint, line string, ingested_at timestamp_ntz", str(tmp_path / "store")
+    incremental.best_query_incremental(spark, spark.createDataFrame(first, schema), store)
+    both = spark.createDataFrame(first + later, schema)
+    for _ in range(2):
+        got = rows(incremental.best_query_incremental(spark, both, store))
+        assert got == [("a.test", "pear", 2), ("b.test", "fig", 1)]
+    assert rows(incremental.best_query_incremental(spark, both, store, min_clicks=2)) == [("a.test", "pear", 2)]
+
+
 def test_archives_that_join_an_applied_crawl_are_counted_once(spark, tmp_path):
     store = str(tmp_path / "store")
     first = dict(list(ARCHIVES.items())[:1])
