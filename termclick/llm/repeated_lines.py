@@ -161,6 +161,18 @@ def _ahead(size: int) -> Callable:
     return step
 
 
+def _first_step(min_words: int) -> Callable:
+    """Starts and their first look ahead in one pass over a document."""
+    starts, ahead = _starts(min_words), _ahead(1)
+
+    def step(code: np.ndarray, columns: dict[str, np.ndarray]):
+        kept, (rank, need) = starts(code, columns)
+        open_, values = ahead(code[kept], {"rank": rank, "need": need})
+        return kept[open_], values
+
+    return step
+
+
 def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """``doc, version, start, end``: line spans that repeat at least ``min_words`` words of earlier text.
 
@@ -174,12 +186,10 @@ def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """
     lines = document_lines(docs)
     repeated = lines.join(_ranked(lines.select("line"), "rank"), "line").select(*DOCUMENT, "pos", "rank", "words")
-    suffixes = _per_document(repeated, _starts(min_words), "rank bigint, need bigint")
+    suffixes, step = repeated, _first_step(min_words)
     intervals, size = None, 1
     while True:
-        known = saved(
-            _per_document(suffixes, _ahead(size), "rank bigint, need bigint, tail bigint, next bigint"), "suffixes"
-        )
+        known = saved(_per_document(suffixes, step, "rank bigint, need bigint, tail bigint, next bigint"), "suffixes")
         due = known.where("tail >= 0").drop("next")
         intervals = due if intervals is None else intervals.union(due)
         open_ = known.where("next >= 0").drop("tail")
@@ -188,6 +198,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
         longer = open_.join(_ranked(open_.select("rank", "next"), "longer"), ["rank", "next"])
         suffixes = longer.select(*DOCUMENT, "pos", F.col("longer").alias("rank"), "need")
         size *= 2
+        step = _ahead(size)
     place, prefix = F.struct(*DOCUMENT, "pos"), ["need", "rank", "tail"]
     first = intervals.groupBy(*prefix).agg(F.min(place).alias("first"), F.max(place).alias("last"))
     # Stored, so that the join can split an interval with very many members.
