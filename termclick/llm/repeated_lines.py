@@ -1,9 +1,8 @@
-"""Removal of line runs that repeat earlier text, found with a distributed suffix array."""
+"""Removal of line runs that repeat earlier text, found by hashes of runs."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,200 +13,186 @@ from pyspark.sql import types as T
 
 from termclick.operators.components import saved
 
-# A line ends at a line break or at the white space after a sentence.
-LINE_END = re.compile(r"[.!?\n](?:(?<=\n)|\s)(?=\S)")
 DOCUMENT = ["doc", "version"]
+SPACES = np.array([chr(i).isspace() for i in range(0x3002)])  # no white space from U+3001 on
+BASE = 0x9E3779B97F4A7C17
+CHOSEN = np.uint32(1 << 30)  # a quarter of all 32-bit numbers lie below
+
+
+def line_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the lines of a text start and end, without white space around them, and their numbers of words.
+
+    A line ends with the word before a line break, at the end of a sentence, and after about every
+    fourth word, chosen by its last letters.  So copies of a passage are cut alike from their first
+    few words on, wherever in a sentence they start.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    space = SPACES[np.minimum(codes, len(SPACES) - 1)]
+    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts, ends, starts
+    last = codes[ends - 1]
+    mixed = last * np.uint32(0x9E3779B1)
+    mixed += codes[np.maximum(ends - 2, 0)] * np.uint32(0x85EBCA77)
+    mixed += codes[np.maximum(ends - 3, 0)] * np.uint32(0xC2B2AE3D)
+    final = (mixed < CHOSEN) | (last == ord(".")) | (last == ord("!")) | (last == ord("?"))
+    before = np.searchsorted(starts, np.flatnonzero(codes == ord("\n"))) - 1
+    final[before[before >= 0]] = True
+    final[-1] = True
+    at = np.flatnonzero(final)
+    first = np.append(0, at[:-1] + 1)
+    return starts[first], ends[at], at - first + 1
 
 
 def split_lines(text: str) -> list[str]:
     """The lines of a text with the white space after them; joined, they are the text again."""
-    ends = [m.end() for m in LINE_END.finditer(text)]
-    return [text[s:e] for s, e in zip([0, *ends], [*ends, len(text)])]
+    cuts = [0, *line_places(text)[0][1:].tolist(), len(text)]
+    return [text[s:e] for s, e in zip(cuts, cuts[1:])]
 
 
 def _document() -> list[Column]:
     """The id, and a number that tells apart the texts of rows sharing an id."""
-    return [F.col("doc_id").alias("doc"), F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("version")]
-
+    return [F.col("doc_id").alias("doc"), F.xxhash64("text").alias("version")]
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """``doc, version, pos, line, words``: a hash and the number of words of every line."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh64_intdigest
-        for batch in batches:
-            hashes, words, ends = [], [], [0]
-            for text in batch.column(2):
-                lines = [x.rstrip() for x in split_lines(text.as_py() or "")]
-                hashes += [digest(x) for x in lines]
-                words += [x.count(" ") + 1 for x in lines]
-                ends.append(len(hashes))
-            values = pa.StructArray.from_arrays(
-                [pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(words, pa.int32())], ["line", "words"]
-            )
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], lists], names=[*DOCUMENT, "lines"])
+def _least(values: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """The smallest of the ``width`` values from each place on; the value itself for widths below 2."""
+    found, level, size = values.copy(), values, 1
+    while size <= width.max(initial=0):
+        at = np.flatnonzero((width >= size) & (width < 2 * size))
+        found[at] = np.minimum(level[at], level[at + width[at] - size])
+        level = np.minimum(level[:-size], level[size:])
+        size *= 2
+    return found
 
-    texts = docs.select(*_document(), "text")
-    schema = T.StructType([*texts.schema.fields[:2], *T.StructType.fromDDL("lines array<struct<line:bigint,words:int>>")])
-    lines = saved(texts.mapInArrow(run, schema), "lines")
-    return lines.select(*DOCUMENT, F.posexplode("lines").alias("pos", "x")).select(*DOCUMENT, "pos", "x.*")
 
+def _run_ends(words: np.ndarray, limit: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every line the first and last end of runs from it that have ``min_words`` words, but not without their first or not without their last line.
 
-def _ranked(values: DataFrame, name: str) -> DataFrame:
-    """Those ``values`` that occur more than once, with their rank in sorted order. Ranks have gaps."""
-    shared = values.groupBy(*values.columns).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    # Stored, because the numbers hold for one evaluation of the sort only.
-    return saved(shared.orderBy(*shared.columns).withColumn(name, F.monotonically_increasing_id()), "ranks")
+    Together these runs cover every longer one.  Where no run ends within ``limit``, the first end is beyond it.
+    """
+    upto = np.cumsum(words, dtype=np.int64)
+    first = np.searchsorted(upto, upto - words + min_words) + 1
+    last = np.minimum(np.append(first[1:] - 1, len(words)), limit)
+    return first, np.maximum(first, last)
 
 
-def _per_document(rows: DataFrame, step: Callable, added: str) -> DataFrame:
-    """``rows`` (with ``doc, version, pos``) passed through ``step``, whole documents at a time.
+def _marks(line: np.ndarray, words: np.ndarray, ends: np.ndarray, min_words: int) -> pa.ListArray:
+    """For every document ``mark, start, end``: line spans and a number that any copy of a run in them has too.
 
-    ``step(code, columns)`` gets arrays sorted by document and position, without repeated
-    rows; ``code`` grows by one from line to line and by far more between documents.
-    It returns the places of the rows to keep and the arrays of the columns ``added``.
+    ``ends`` are the places of the documents in ``line`` and ``words``.  Each shortest run of
+    ``min_words`` words gets the smallest hash among the shorter stretches in it, so equal
+    runs get equal marks.  Neighbouring runs mostly share theirs and are put together.
     """
-    fields = rows.select(*DOCUMENT, "pos").schema.fields
-    schema = T.StructType([*fields, *T.StructType.fromDDL(added).fields])
-
-    def handled(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        new, pos = _changes(table), table["pos"].to_numpy().astype(np.int64)
-        code = np.cumsum(new) * (1 << 40) + pos
-        once = np.flatnonzero(np.diff(code, prepend=-1) > 0)
-        table, code = table.take(once), code[once]
-        columns = {n: table[n].to_numpy() for n in table.column_names[3:]}
-        kept, values = step(code, columns)
-        out = table.select([*DOCUMENT, "pos"]).take(kept)
-        for field, value in zip(schema.fields[3:], values):
-            out = out.append_column(field.name, pa.array(value))
-        yield from out.combine_chunks().to_batches()
+    upto = np.cumsum(words, dtype=np.int64)
+    doc = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    run_end, last_end = _run_ends(words, ends[1:][doc], min_words)
+    part_end = np.searchsorted(upto, upto - words + max(1, min_words // 3)) + 1
+    # The sum of a stretch's line hashes; the order of lines matters only later.
+    sums = np.append(np.uint64(0), np.cumsum(line, dtype=np.uint64))
+    parts = sums[np.minimum(part_end, len(line))] - sums[:-1]
+    whole = run_end <= ends[1:][doc]
+    width = np.where(whole, np.searchsorted(part_end, run_end, "right") - np.arange(len(line)), 0)
+    runs = np.flatnonzero(whole)
+    mark, doc = _least(parts, width)[runs], doc[runs]
+    new = np.ones(len(runs), bool)
+    new[1:] = (mark[1:] != mark[:-1]) | (np.diff(runs) != 1) | (np.diff(doc) != 0)
+    # A mark that stays although its stretch is behind comes from a copy in the same document.
+    new[1:] |= parts[runs[:-1]] == mark[:-1]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(runs))[: len(first)] - 1
+    offset = ends[doc[first]]
+    spans = [mark[first].view(np.int64), (runs[first] - offset).astype(np.int32), (last_end[runs[last]] - offset).astype(np.int32)]
+    values = pa.StructArray.from_arrays([pa.array(x) for x in spans], ["mark", "start", "end"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[first], np.arange(len(ends))), pa.int32()), values)
+
+
+def _marked_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc, version, lines, words, marks``: per document the packed hashes and word numbers of its lines, and :func:`_marks`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        digest = xxhash.xxh64_intdigest
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            held.append(batch)
-            table = pa.Table.from_batches(held)
-            last = int(np.flatnonzero(_changes(table))[-1])  # the last document may go on in the next batch
-            if last:
-                yield from handled(table.slice(0, last))
-                held = table.slice(last).to_batches()
-        if held:
-            yield from handled(pa.Table.from_batches(held))
-
-    return rows.repartition(*DOCUMENT).sortWithinPartitions(*DOCUMENT, "pos").mapInArrow(run, schema)
-
-
-def _changes(table: pa.Table) -> np.ndarray:
-    """Marks the rows that begin a document."""
-    new = np.zeros(table.num_rows, bool)
-    new[0] = True
-    for name in DOCUMENT:
-        values = table[name].combine_chunks().dictionary_encode(null_encoding="encode")
-        new[1:] |= np.diff(values.indices.to_numpy()) != 0
-    return new
-
+            lines, words = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+            for value in batch.column(2):
+                text = value.as_py() or ""
+                starts, ends, counts = line_places(text)
+                hashes = [digest(text[s:e]) for s, e in zip(starts.tolist(), ends.tolist())]
+                lines.append(np.array(hashes, np.uint64))
+                words.append(counts.astype(np.int32))
+            ends = np.cumsum([len(x) for x in lines])
+            marks = _marks(np.concatenate(lines), np.concatenate(words), ends, min_words)
+            packed = [pa.array([x.tobytes() for x in part[1:]], pa.binary()) for part in (lines, words)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *packed, marks], names=[*DOCUMENT, "lines", "words", "marks"])
 
-def _starts(min_words: int) -> Callable:
-    """Keeps unbroken runs of repeated lines with at least ``min_words`` words.
-
-    ``need`` is the number of lines from a line on that first reaches ``min_words``; 0 if the run ends before.
-    """
-
-    def step(code: np.ndarray, columns: dict[str, np.ndarray]):
-        upto = np.cumsum(columns["words"], dtype=np.int64)
-        before = upto - columns["words"]
-        first = np.diff(code, prepend=code[0] - 2) != 1
-        run_end = np.append(np.flatnonzero(first)[1:], len(code))[np.cumsum(first) - 1]
-        end = np.searchsorted(upto, before + min_words) + 1
-        need = np.where(end <= run_end, end - np.arange(len(code)), 0)
-        kept = np.flatnonzero(_covered(need))
-        return kept, (columns["rank"][kept], need[kept])
-
-    return step
+    texts = docs.select(*_document(), "text")
+    added = "lines binary, words binary, marks array<struct<mark:bigint,start:int,end:int>>"
+    return saved(texts.mapInArrow(run, T.StructType([*texts.schema.fields[:2], *T.StructType.fromDDL(added)])), "lines")
 
 
-def _covered(need: np.ndarray) -> np.ndarray:
-    """Marks the rows within the next ``need`` rows of some row."""
-    marks = np.zeros(len(need) + 1, np.int64)
-    at = np.flatnonzero(need)
-    np.add.at(marks, at, 1)
-    np.add.at(marks, at + need[at], -1)
-    return np.cumsum(marks)[:-1] > 0
+def _runs(line: np.ndarray, words: np.ndarray, limit: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of all runs in :func:`_run_ends`. The hash depends on the run's lines and their order only."""
+    first, last = _run_ends(words, limit, min_words)
+    some = np.flatnonzero(first <= limit)
+    times = last[some] - first[some] + 1
+    start = np.repeat(some, times)
+    end = np.repeat(first[some] - np.cumsum(times) + times, times) + np.arange(len(start))
+    # Sums of hashes weighted by powers of an odd number; its inverse moves each sum to the same power.
+    power, inverse = (np.cumprod(np.full(len(line), x, np.uint64)) for x in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(line * power, dtype=np.uint64))
+    return start, end, ((sums[end] - sums[start]) * inverse[start]).view(np.int64)
 
 
-def _ahead(size: int) -> Callable:
-    """Adds the ranks that, with a line's own, describe longer prefixes.
+def document_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc, version, start, end, run``: line spans of at least ``min_words`` words that may have a copy, with a hash.
 
-    ``tail`` completes a prefix of ``need`` lines, for needs from ``size`` to less than twice that;
-    ``next`` completes one of ``2 * size`` lines, where a longer need asks for it. -1 stands for none.
+    Spans are left out where no run can have a copy, because its mark has none.
     """
+    stored = _marked_lines(docs, min_words)
+    marks = stored.select(*DOCUMENT, F.inline("marks"))
+    shared = saved(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "marks")
+    spans = marks.join(shared, "mark").groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = spans.select(F.struct(*DOCUMENT).alias("key"), "spans")
+    open_ = stored.drop("marks").join(spans, F.struct(*DOCUMENT).eqNullSafe(F.col("key"))).drop("key")
 
-    def step(code: np.ndarray, columns: dict[str, np.ndarray]):
-        rank, need = columns["rank"], columns["need"]
-
-        def at(place: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-            found = np.minimum(np.searchsorted(code, place), len(code) - 1)
-            return np.where(wanted & (code[found] == place), rank[found], -1)
-
-        tail = at(code + need - size, (need >= size) & (need < 2 * size))
-        reach = np.searchsorted(code, code + need) - np.arange(len(code))
-        following = at(code + size, _covered(np.where(need >= 2 * size, reach, 0)))
-        kept = np.flatnonzero((tail >= 0) | (following >= 0))
-        return kept, (rank[kept], need[kept], tail[kept], following[kept])
-
-    return step
-
-
-def _first_step(min_words: int) -> Callable:
-    """Starts and their first look ahead in one pass over a document."""
-    starts, ahead = _starts(min_words), _ahead(1)
-
-    def step(code: np.ndarray, columns: dict[str, np.ndarray]):
-        kept, (rank, need) = starts(code, columns)
-        open_, values = ahead(code[kept], {"rank": rank, "need": need})
-        return kept[open_], values
-
-    return step
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            line = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint64)
+            words = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.int32)
+            ends = np.cumsum([0, *(len(x.as_buffer()) // 8 for x in batch.column(2))])
+            # The end of the open stretch that a line is in; the line's own place outside of any.
+            covered = np.zeros(len(line) + 1, np.int64)
+            found = batch.column(4).flatten()
+            of = np.repeat(ends[:-1], batch.column(4).value_lengths().to_numpy())
+            np.add.at(covered, found.field("start").to_numpy() + of, 1)
+            np.add.at(covered, found.field("end").to_numpy() + of, -1)
+            closed = np.cumsum(covered) <= 0
+            closed_at = np.flatnonzero(closed)
+            places, doc = np.arange(len(line)), np.repeat(np.arange(batch.num_rows), np.diff(ends))
+            limit = np.minimum(closed_at[np.searchsorted(closed_at, places)], ends[1:][doc])
+            start, end, hashes = _runs(line, words, limit, min_words)
+            own = pa.array(doc[start])
+            columns = [pa.array((x - ends[doc[start]]).astype(np.int32)) for x in (start, end)]
+            names = [*DOCUMENT, "start", "end", "run"]
+            yield pa.RecordBatch.from_arrays([*(c.take(own) for c in batch.columns[:2]), *columns, pa.array(hashes)], names=names)
+
+    schema = T.StructType([*stored.schema.fields[:2], *T.StructType.fromDDL("start int, end int, run bigint")])
+    return saved(open_.mapInArrow(run, schema), "runs")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """``doc, version, start, end``: line spans that repeat at least ``min_words`` words of earlier text.
 
-    Suffixes of the documents' line sequences are sorted by prefix doubling:
-    in each step a suffix's rank by its first 2n lines comes from the ranks by n
-    lines at its start and n lines on.  Suffixes that are alone at some length
-    are settled and leave.  Those that share a prefix of ``min_words`` words
-    form an interval of the suffix array; its first member in document order
-    stays, the others are returned.  Spans overlap: together they are the
-    maximal repeated runs.
+    Runs are equal if their hashes are.  Of equal runs the first one in document order
+    stays, the others are returned.  Spans overlap: together they are the maximal repeated runs.
     """
-    lines = document_lines(docs)
-    repeated = lines.join(_ranked(lines.select("line"), "rank"), "line").select(*DOCUMENT, "pos", "rank", "words")
-    suffixes, step = repeated, _first_step(min_words)
-    intervals, size = None, 1
-    while True:
-        known = saved(_per_document(suffixes, step, "rank bigint, need bigint, tail bigint, next bigint"), "suffixes")
-        due = known.where("tail >= 0").drop("next")
-        intervals = due if intervals is None else intervals.union(due)
-        open_ = known.where("next >= 0").drop("tail")
-        if not open_.take(1):
-            break
-        longer = open_.join(_ranked(open_.select("rank", "next"), "longer"), ["rank", "next"])
-        suffixes = longer.select(*DOCUMENT, "pos", F.col("longer").alias("rank"), "need")
-        size *= 2
-        step = _ahead(size)
-    place, prefix = F.struct(*DOCUMENT, "pos"), ["need", "rank", "tail"]
-    first = intervals.groupBy(*prefix).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    # Stored, so that the join can split an interval with very many members.
-    first = saved(first.where("first < last").drop("last"), "intervals")
-    return (
-        intervals.join(first, prefix)
-        .where(place > F.col("first"))
-        .select(*DOCUMENT, F.col("pos").alias("start"), (F.col("pos") + F.col("need")).alias("end"))
-    )
+    runs, place = document_runs(docs, min_words), F.struct(*DOCUMENT, "start")
+    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, so that the join can split a run with very many copies.
+    return runs.join(saved(first, "first-runs"), "run").where(place > F.col("first")).select(*DOCUMENT, "start", "end")
 
 
 def without_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:

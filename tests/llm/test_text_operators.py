@@ -189,21 +189,35 @@ def test_text_index_finds_all_places():
 # Repeated lines
 
 
+def plain_lines(text):
+    """Lines end at line breaks, after sentences and after words whose last letters have a small hash."""
+    lines, line = [], ""
+    for m in re.finditer(r"\s*\S+(\s*)", text):
+        line += m[0]
+        a, b, c = (ord(text[max(m.start(1) - i, 0)]) for i in (1, 2, 3))
+        small = (a * 0x9E3779B1 + b * 0x85EBCA77 + c * 0xC2B2AE3D) % 2**32 < 2**30
+        if small or chr(a) in ".!?" or "\n" in m[1]:
+            lines.append(line)
+            line = ""
+    return [*lines, line] if line else lines
+
+
 def plain_removed(texts, least):
-    lines = {i: re.split(r"(?<=[.!?\n]\s)(?=\S)|(?<=\n)(?=\S)", t) for i, t in enumerate(texts) if t}
+    lines = {i: plain_lines(t) or [t] for i, t in enumerate(texts) if t}
     seen, removed = set(), {i: set() for i in lines}
     for i, own in lines.items():
-        own = [x.rstrip() for x in own]
+        own = [x.strip() for x in own]
+        sizes = [len(x.split()) for x in own]
         for at in range(len(own)):
             words, end = 0, at
-            while end < len(own) and words < least:
-                words += own[end].count(" ") + 1
+            while end < len(own) and words - sizes[at] < least:
+                words += sizes[end]
                 end += 1
-            if words >= least:
-                run = tuple(own[at:end])
-                if run in seen:
-                    removed[i].update(range(at, end))
-                seen.add(run)
+                if words >= least and min(words - sizes[at], words - sizes[end - 1]) < least:
+                    run = tuple(own[at:end])
+                    if run in seen:
+                        removed[i].update(range(at, end))
+                    seen.add(run)
     return {i: "".join(x for n, x in enumerate(own) if n not in removed[i]) for i, own in lines.items()}
 
 
@@ -216,11 +230,24 @@ def test_repeated_runs_match_a_plain_search(spark):
     assert got[100].startswith("Start here. First") and got[101] == ""
 
 
+def test_passages_that_start_and_end_in_mid_sentence_are_removed(spark):
+    # Made-up words.
+    r = random.Random(5)
+    prose = [" ".join("".join(r.choices("abcdefghijklmnop", k=r.randrange(2, 9))) for _ in range(60)) for _ in range(9)]
+    passage = prose[0]
+    texts = [f"{a} {passage} {b}." for a, b in zip(prose[1:5], prose[5:])]
+    got = {r["doc_id"]: r["text"] for r in L.without_repeated_runs(table(spark, texts)).collect()}
+    assert got[0] == texts[0]
+    for i in (1, 2, 3):  # a few words at the seams may stay
+        assert got[i].startswith(prose[1 + i]) and got[i].endswith(f"{prose[5 + i]}.")
+        assert len(got[i].split()) <= 120 + 20
+
+
 def test_rows_repeated_as_a_whole_are_one_document(spark):
     text = "A line that has a good many words in it, so that it counts. " * 1 + "And one more that is long as well, to be sure."
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id bigint, text string")
     got = sorted(L.without_repeated_runs(docs, 10).select("doc_id", "text", "n_removed").collect())
-    assert [tuple(r) for r in got] == [(1, text, 0), (1, text, 0), (2, "", 2)]
+    assert [tuple(r) for r in got] == [(1, text, 0), (1, text, 0), (2, "", len(L.split_lines(text)))]
 
 
 # Secrets and personal data. All credentials and identifiers below are made up for the tests.
