@@ -38,11 +38,17 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def unlike_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    return _documents(kept.dropDuplicates(["doc_id"]))
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Different texts without an id or under one id are documents of their own.  A document without an id stays
+    only if its whole group has none.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("version"))
+    keyed = docs.withColumn("key", key)
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first"))
+    kept = keyed.join(first, F.col("key").eqNullSafe(F.col("first")), "left_semi")
+    return _documents(kept.dropDuplicates(["key"]))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +57,15 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with ``copies``, the number of times each is taken."""
-    copies = mixed(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    copies = copies.withColumnRenamed("doc_id", "taken_id")
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id"))).select(*COLUMNS, "copies")
+    """The documents that the mix takes, with ``copies``, the number of times each is taken.
+
+    Rows that are equal in every column become one, with the copies of all.
+    """
+    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("version"), "lang", "source"))
+    mix = mixed(keyed.select(F.col("key").alias("doc_id"), "text", "source"))
+    taken = mix.groupBy(F.col("doc_id").alias("taken")).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    rows = keyed.dropDuplicates(["key"])
+    return rows.join(taken, F.col("key").eqNullSafe(F.col("taken"))).select(*COLUMNS, "copies")
 
 
 STAGES = [

@@ -117,3 +117,34 @@ def test_pipeline_keeps_clean_documents(spark, request, folder):
     assert result.columns == [*docs.columns, "copies"]
     ids = [r["doc_id"] for r in result.select("doc_id").collect()]
     assert len(ids) == len(set(ids)) and 0.3 * docs.count() < len(ids) < docs.count()
+
+
+def pipeline_documents(spark, rows):
+    rows = [(i, t, None, "a", len(t)) for i, t in rows]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+
+
+def prose(n, r):
+    """Made-up words."""
+    return " ".join("".join(r.choices("abcdefghijklmnop", k=6)) for _ in range(n))
+
+
+def test_different_texts_without_or_under_one_id_are_all_kept(spark):
+    import corpus_pipeline
+
+    r = random.Random(4)
+    a, b, c, d = (prose(60, r) for _ in range(4))
+    docs = pipeline_documents(spark, [(None, a), (None, b), (None, a), (7, c), (7, d), (8, d), (None, c)])
+    kept = corpus_pipeline.unlike_documents(spark, docs, "").collect()
+    assert Counter((x["doc_id"], x["text"]) for x in kept) == Counter([(None, a), (None, b), (7, c), (7, d)])
+
+
+def test_rows_sharing_an_id_are_taken_as_often_as_the_mix_says(spark):
+    import corpus_pipeline
+
+    r = random.Random(4)
+    rows = [(i % 2 or None, prose(r.randrange(5, 50), r)) for i in range(200)]
+    rows += rows[:20]
+    taken = corpus_pipeline.mixed_sources(spark, pipeline_documents(spark, rows), "").collect()
+    words = sum(len(t.split()) for _, t in rows)
+    assert abs(sum(x["copies"] * len(x["text"].split()) for x in taken) - 1.5 * words) < 0.01 * words
