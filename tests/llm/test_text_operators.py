@@ -243,6 +243,12 @@ def test_passages_that_start_and_end_in_mid_sentence_are_removed(spark):
         assert len(got[i].split()) <= 120 + 20
 
 
+def test_words_between_tabs_are_counted(spark):
+    text = "\t".join(f"w{i}" for i in range(40))
+    got = L.without_repeated_runs(table(spark, [text, text])).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [text, ""]
+
+
 def test_rows_repeated_as_a_whole_are_one_document(spark):
     text = "A line that has a good many words in it, so that it counts. " * 1 + "And one more that is long as well, to be sure."
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id bigint, text string")
