@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^ \t-\r]+")  # no token reaches over white space
 CACHED_WORDS = 500_000  # distinct words whose tokens a Python process remembers
-TEXT_AT_ONCE = 4_000_000  # characters whose new words are encoded together; a longer text is encoded alone
+TEXT_AT_ONCE = 1_000_000  # characters whose new words are encoded together; a longer text is encoded alone
 BORDER, GONE = -1, -2  # in place of a token id: between two words; joined to the token before
 
 
@@ -137,27 +137,36 @@ def pair_encoder(model: bytes) -> PairEncoder:
     return PairEncoder(model)
 
 
-def encoded(docs: DataFrame, model: bytes) -> DataFrame:
+def encoded(docs: DataFrame, model: bytes, decode: bool = False) -> DataFrame:
     """``doc_id, ids``: the token ids of every whole text, as packed little-endian unsigned 32-bit numbers.
 
-    No tokens are added; the names of special tokens in a text become these tokens.  A null or
-    empty text has none.  Repeated rows and null ids each give a row.
+    With ``decode`` also ``text``, what the ids stand for.  No tokens are added; the names of special
+    tokens in a text become these tokens.  A null or empty text has none.  Repeated rows and null ids each give a row.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pair_encoder(model)
+
+        def done(keys: pa.Array, texts: list[str]) -> pa.RecordBatch:
+            ids = encoder.encode(texts)
+            columns = [keys, pa.array(ids, pa.binary())]
+            if decode:
+                columns.append(pa.array(map(encoder.decode, ids), pa.string()))
+            return pa.RecordBatch.from_arrays(columns, names=schema.names)
+
         for batch in batches:
-            texts, ids, size = [], [], 0
-            for text in batch.column(1):
+            texts, first, size = [], 0, 0
+            for i, text in enumerate(batch.column(1)):
                 texts.append(text.as_py() or "")
                 size += len(texts[-1])
                 if size > TEXT_AT_ONCE:
-                    ids += encoder.encode(texts)
-                    texts, size = [], 0
-            ids += encoder.encode(texts)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                    yield done(batch.column(0)[first : i + 1], texts)
+                    texts, first, size = [], i + 1, 0
+            yield done(batch.column(0)[first:], texts)
 
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("ids", T.BinaryType())])
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType())])
+    if decode:
+        schema.add("text", T.StringType())
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -182,9 +191,7 @@ def read_model(path: str | None = None) -> bytes:
 
 def documents_encoded(spark: SparkSession, folder: str) -> DataFrame:
     """Numbers of tokens and hashes of the token ids and of the decoded texts for the stored ``documents``."""
-    model = read_model()
-    tokens = encoded(spark.read.parquet(f"{folder}/documents.parquet"), model)
-    return decoded(tokens, model).select(
+    return encoded(spark.read.parquet(f"{folder}/documents.parquet"), read_model(), decode=True).select(
         "doc_id",
         (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
