@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 from termclick.functions.clicks import click_time_of, host_of, line_field
 from termclick.functions.text import crawl_of
 from termclick.operators import clicks as C
+from termclick.operators.search import search, search_index
 from termclick.operators.terms import document_frequency
 from termclick.session import checkpoint_dir
-from termclick.sources.archive import DEFAULT_BYTES_PER_TASK, check_indexes, read_archive, read_archive_files
+from termclick.operators.components import saved
+from termclick.sources.archive import (
+    DEFAULT_BYTES_PER_TASK,
+    check_indexes,
+    read_archive,
+    read_archive_file_records,
+    read_archive_files,
+)
+from termclick.sources.archive_writer import packing_plan, write_packed
 from termclick.sources.textio import read_click_log, read_tsv, write_tsv
 
 TERM_SCHEMA = "term string, doc_freq bigint"
@@ -155,6 +164,45 @@ def archive_to_table(
     return stored.select("crawl", "path", "record_no", "status", "text")
 
 
+def archive_repack_job(
+    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str, target_bytes: int = DEFAULT_BYTES_PER_TASK
+) -> DataFrame:
+    """Rewrite each crawl's archives under ``input_path`` as few large ones of up to ``target_bytes`` under ``output_path``.
+
+    Readable records are copied byte for byte.  The others are left out and listed in a table at ``quarantine_path``:
+    ``path, record_no, offset, length, status``.  A data file without an index fails the job before anything is written.
+    Returns the new archives read back, with where each record came from:
+    ``source_path, source_record_no, crawl, archive, record_no, text``.
+    """
+    if target_bytes <= 0:
+        raise ValueError("target_bytes must be positive")
+    require_new_output(spark, output_path, quarantine_path)
+    places = read_archive_file_records(spark, input_path).select("path", "record_no", "offset", "length", "status")
+    places = saved(places, "record-places")
+    places.where("status <> 'ok'").write.parquet(quarantine_path)
+    plan = packing_plan(places.where("status = 'ok'").drop("status"), target_bytes)
+    moved = saved(write_packed(plan, output_path), "moved-records")
+    if moved.isEmpty():
+        return moved.selectExpr("source_path", "source_record_no", "crawl", "file as archive", "record_no", "'' as text")
+    records = read_archive_files(spark, output_path).select(F.col("path").alias("archive"), "record_no", "text")
+    # Spark names the new files in full; folder and file name tell them apart.
+    named = records.withColumns({"crawl": crawl_of("archive"), "file": F.element_at(F.split("archive", "/"), -1)})
+    back = moved.join(named, ["crawl", "file", "record_no"])
+    return back.select("source_path", "source_record_no", "crawl", "archive", "record_no", "text")
+
+
+def search_results_job(spark: SparkSession, records: DataFrame, queries: DataFrame, target: str) -> DataFrame:
+    """Write the ten documents that match each distinct query best as a table; return it read back.
+
+    ``records`` are archive records, ``queries`` has a ``query`` column.  Columns: ``query, rank, path, record_no, score``
+    (see :func:`termclick.operators.search.search`).
+    """
+    require_new_output(spark, target)
+    results = search(search_index(records), queries)
+    results.write.parquet(target)
+    return spark.read.schema(results.schema).parquet(target)
+
+
 def click_log_ingest(spark: SparkSession, lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Parse click log lines into a typed parquet click table; malformed lines go to ``quarantine``.
 

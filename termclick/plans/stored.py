@@ -127,6 +127,12 @@ def archive_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.archive_to_table(spark, data, index, new_output_folder(spark, "documents"))
 
 
+def search_results_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every clicked query from the stored archives; return the written results."""
+    queries = parse_clicks(spark, folder).select("query")
+    return jobs.search_results_job(spark, records(spark, folder), queries, new_output_folder(spark, "search-results"))
+
+
 # ---------------------------------------------------------------------------
 # Click logs
 

@@ -540,6 +540,13 @@ def read_archive_files(
     byte range from storage, so no archive bytes are shuffled.  Raises
     :class:`MissingIndexError` naming a data file that has no index.
     """
+    return read_archive_file_records(spark, path, bytes_per_task).select(*RECORD_COLUMNS)
+
+
+def read_archive_file_records(
+    spark: SparkSession, path: str | list[str], bytes_per_task: int = DEFAULT_BYTES_PER_TASK
+) -> DataFrame:
+    """:func:`read_archive_files` plus each record's place in its file, as in :func:`read_archive_records`."""
     if bytes_per_task <= 0:
         raise ValueError("bytes_per_task must be positive")
     data_files, index_files = load_archive_files(spark, path)
@@ -561,4 +568,4 @@ def read_archive_files(
     # Records of an index whose data file is absent or empty read as truncated.
     located = chunks.join(sizes, "path", "left").na.fill(0, ["file_length"])
     spread = located.repartition(_task_count(spark, total, bytes_per_task), "path", "chunk_no")
-    return spread.mapInArrow(_read_chunk_files, RECORD_SCHEMA).select(*RECORD_COLUMNS)
+    return spread.mapInArrow(_read_chunk_files, RECORD_SCHEMA)
