@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from termclick.operators.components import saved
 
 DOCUMENT = ["doc", "version"]
 SPACES = np.array([chr(i).isspace() for i in range(0x3002)])  # no white space from U+3001 on
+TEXT_AT_ONCE, LINES_AT_ONCE = 4 << 20, 2 << 20  # bytes of text and of line hashes that a task works on together
 BASE = 0x9E3779B97F4A7C17
 CHOSEN = np.uint32(1 << 30)  # a quarter of all 32-bit numbers lie below
 
@@ -51,9 +53,23 @@ def split_lines(text: str) -> list[str]:
     return [text[s:e] for s, e in zip(cuts, cuts[1:])]
 
 
-def _document() -> list[Column]:
-    """The id, and a number that tells apart the texts of rows sharing an id."""
-    return [F.col("doc_id").alias("doc"), F.xxhash64("text").alias("version")]
+def _document(docs: DataFrame) -> list[Column]:
+    """The id, and a number that tells apart the texts of rows sharing an id.
+
+    Where no rows share one, which is looked up first, the number is always zero and takes no room in shuffles.
+    """
+    shared = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return [F.col("doc_id").alias("doc"), (F.xxhash64("text") if shared else F.lit(0).cast("long")).alias("version")]
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of batches with about ``size`` bytes in their third column."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy().astype(np.int64)
+        part = np.cumsum(lengths) // size
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        for start, end in zip(first, [*first[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
 
 
 def _least(values: np.ndarray, width: np.ndarray) -> np.ndarray:
@@ -108,12 +124,12 @@ def _marks(line: np.ndarray, words: np.ndarray, ends: np.ndarray, min_words: int
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[first], np.arange(len(ends))), pa.int32()), values)
 
 
-def _marked_lines(docs: DataFrame, min_words: int) -> DataFrame:
+def _marked_lines(docs: DataFrame, key: list[Column], min_words: int) -> DataFrame:
     """``doc, version, lines, words, marks``: per document the packed hashes and word numbers of its lines, and :func:`_marks`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
-        for batch in batches:
+        for batch in _slices(batches, TEXT_AT_ONCE):
             lines, words = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
             for value in batch.column(2):
                 text = value.as_py() or ""
@@ -126,7 +142,7 @@ def _marked_lines(docs: DataFrame, min_words: int) -> DataFrame:
             packed = [pa.array([x.tobytes() for x in part[1:]], pa.binary()) for part in (lines, words)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *packed, marks], names=[*DOCUMENT, "lines", "words", "marks"])
 
-    texts = docs.select(*_document(), "text")
+    texts = docs.select(*key, "text")
     added = "lines binary, words binary, marks array<struct<mark:bigint,start:int,end:int>>"
     return saved(texts.mapInArrow(run, T.StructType([*texts.schema.fields[:2], *T.StructType.fromDDL(added)])), "lines")
 
@@ -144,12 +160,12 @@ def _runs(line: np.ndarray, words: np.ndarray, limit: np.ndarray, min_words: int
     return start, end, ((sums[end] - sums[start]) * inverse[start]).view(np.int64)
 
 
-def document_runs(docs: DataFrame, min_words: int) -> DataFrame:
+def document_runs(docs: DataFrame, key: list[Column], min_words: int) -> DataFrame:
     """``doc, version, start, end, run``: line spans of at least ``min_words`` words that may have a copy, with a hash.
 
     Spans are left out where no run can have a copy, because its mark has none.
     """
-    stored = _marked_lines(docs, min_words)
+    stored = _marked_lines(docs, key, min_words)
     marks = stored.select(*DOCUMENT, F.inline("marks"))
     shared = saved(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "marks")
     spans = marks.join(shared, "mark").groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
@@ -157,9 +173,7 @@ def document_runs(docs: DataFrame, min_words: int) -> DataFrame:
     open_ = stored.drop("marks").join(spans, F.struct(*DOCUMENT).eqNullSafe(F.col("key"))).drop("key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches, LINES_AT_ONCE):
             line = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint64)
             words = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.int32)
             ends = np.cumsum([0, *(len(x.as_buffer()) // 8 for x in batch.column(2))])
@@ -183,13 +197,13 @@ def document_runs(docs: DataFrame, min_words: int) -> DataFrame:
     return saved(open_.mapInArrow(run, schema), "runs")
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
+def repeated_runs(docs: DataFrame, key: list[Column], min_words: int = 30) -> DataFrame:
     """``doc, version, start, end``: line spans that repeat at least ``min_words`` words of earlier text.
 
     Runs are equal if their hashes are.  Of equal runs the first one in document order
     stays, the others are returned.  Spans overlap: together they are the maximal repeated runs.
     """
-    runs, place = document_runs(docs, min_words), F.struct(*DOCUMENT, "start")
+    runs, place = document_runs(docs, key, min_words), F.struct(*DOCUMENT, "start")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Stored, so that the join can split a run with very many copies.
     return runs.join(saved(first, "first-runs"), "run").where(place > F.col("first")).select(*DOCUMENT, "start", "end")
@@ -207,8 +221,8 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     docs = docs.drop("n_removed")
     names, at, width = docs.columns, docs.columns.index("text"), len(docs.columns)
     spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    runs = repeated_runs(docs, min_words).groupBy(*DOCUMENT).agg(spans).toDF("doc", "version", "spans")
-    doc, version = _document()
+    doc, version = key = _document(docs)
+    runs = repeated_runs(docs, key, min_words).groupBy(*DOCUMENT).agg(spans).toDF("doc", "version", "spans")
     runs = runs.select(F.struct("doc", "version").alias("key"), "spans")
     rows = docs.select(F.struct(*names).alias("row"), F.struct(doc, version).alias("own"))
     edits = rows.join(runs, F.col("own").eqNullSafe(F.col("key")), "left").select("row.*", "spans")
