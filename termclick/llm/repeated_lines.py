@@ -160,6 +160,24 @@ def _runs(line: np.ndarray, words: np.ndarray, limit: np.ndarray, min_words: int
     return start, end, ((sums[end] - sums[start]) * inverse[start]).view(np.int64)
 
 
+def _merged_spans(rows: DataFrame) -> DataFrame:
+    """``key, spans``: the union of each document's spans, as disjoint ones in order.
+
+    Stored, so that Spark knows its size and need not shuffle texts to join them with few spans.
+    """
+
+    def added(spans: Column, span: Column) -> Column:
+        last = F.try_element_at(spans, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        joined = F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(longer))
+        return F.when(last["end"] >= span["start"], joined).otherwise(F.concat(spans, F.array(span)))
+
+    found = F.sort_array(F.collect_set(F.struct("start", "end")))
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    merged = rows.groupBy(*DOCUMENT).agg(found.alias("spans")).select("*", F.aggregate("spans", none, added).alias("merged"))
+    return saved(merged.select(F.struct(*DOCUMENT).alias("key"), F.col("merged").alias("spans")), "spans")
+
+
 def document_runs(docs: DataFrame, key: list[Column], min_words: int) -> DataFrame:
     """``doc, version, start, end, run``: line spans of at least ``min_words`` words that may have a copy, with a hash.
 
@@ -168,8 +186,7 @@ def document_runs(docs: DataFrame, key: list[Column], min_words: int) -> DataFra
     stored = _marked_lines(docs, key, min_words)
     marks = stored.select(*DOCUMENT, F.inline("marks"))
     shared = saved(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "marks")
-    spans = marks.join(shared, "mark").groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    spans = spans.select(F.struct(*DOCUMENT).alias("key"), "spans")
+    spans = _merged_spans(marks.join(shared, "mark"))
     open_ = stored.drop("marks").join(spans, F.struct(*DOCUMENT).eqNullSafe(F.col("key"))).drop("key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,10 +237,8 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """
     docs = docs.drop("n_removed")
     names, at, width = docs.columns, docs.columns.index("text"), len(docs.columns)
-    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     doc, version = key = _document(docs)
-    runs = repeated_runs(docs, key, min_words).groupBy(*DOCUMENT).agg(spans).toDF("doc", "version", "spans")
-    runs = runs.select(F.struct("doc", "version").alias("key"), "spans")
+    runs = _merged_spans(repeated_runs(docs, key, min_words))
     rows = docs.select(F.struct(*names).alias("row"), F.struct(doc, version).alias("own"))
     edits = rows.join(runs, F.col("own").eqNullSafe(F.col("key")), "left").select("row.*", "spans")
 
