@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from termclick.operators.components import saved
 
 MOST_COPIES = 2
+SALTS = 64  # tasks that may share the documents of one source
 UNIT = 1 << 20  # rates are rounded to this fraction, so that their sums are exact
 
 
@@ -47,11 +48,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
 
 def _rate(tilt: str = "tilt", size: str = "size") -> Column:
     """Copies per document, between 0 and 2, tilted exponentially by the document's size."""
-    return MOST_COPIES / (1 + F.exp(-F.col(tilt) * F.col(size) / F.col("mean")))
+    return MOST_COPIES / (1 + F.exp(-F.col(tilt) * F.col(size) / F.col("largest")))
 
 
 def balanced_tilts(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-4) -> DataFrame:
-    """``source, source_size, target, mean, tilt``: the dual solution for each source's word constraint.
+    """``source, source_size, target, largest, tilt``: the dual solution for each source's word constraint.
 
     Among rates between 0 and 2 with the target as their sum of words, the ones
     nearest to one copy each in entropy have the form of :func:`_rate`.  Newton's method finds the tilts;
@@ -59,13 +60,12 @@ def balanced_tilts(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-4
     Every step is one aggregate over ``sizes`` (``source, size, n``).
     """
     words = F.greatest("source_size", F.lit(1))
-    means = sizes.groupBy("source").agg((F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("mean"))
+    # Tilts count per length of the source's largest document, so that no rate is too steep for a step.
+    largest = sizes.groupBy("source").agg(F.greatest(F.max("size"), F.lit(1)).alias("largest"))
     # At the cap all rates are 2, which no finite tilt gives; the same holds for a target of nothing.
-    full = F.when(F.col("target") >= MOST_COPIES * F.col("source_size") * (1 - tolerance), 1e9)
+    full = F.when(F.col("target") >= MOST_COPIES * F.col("source_size") * (1 - tolerance), 1e15)
     state = saved(
-        _with_source(targets, means)
-        .withColumn("mean", F.greatest("mean", F.lit(1e-9)))
-        .withColumn("tilt", F.coalesce(full, F.when(F.col("target") <= 0, F.lit(-1e9)), F.lit(0.0))),
+        _with_source(targets, largest).withColumn("tilt", F.coalesce(full, F.when(F.col("target") <= 0, F.lit(-1e15)), F.lit(0.0))),
         "tilts",
     )
     while True:
@@ -73,23 +73,29 @@ def balanced_tilts(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-4
         part = _with_source(sizes, state)
         sums = part.groupBy("source").agg(
             F.sum(F.col("n") * F.col("size") * rate).alias("taken"),
-            F.sum(F.col("n") * F.col("size") * F.col("size") / F.col("mean") * rate * (1 - rate / MOST_COPIES)).alias(
+            F.sum(F.col("n") * F.col("size") * F.col("size") / F.col("largest") * rate * (1 - rate / MOST_COPIES)).alias(
                 "slope"
             ),
         )
         gap = F.col("target") - F.col("taken")
-        move = F.when((F.abs(gap) > tolerance * words) & (F.abs("tilt") < 1e8), gap / F.col("slope")).otherwise(0.0)
+        move = F.when((F.abs(gap) > tolerance * words) & (F.abs("tilt") < 1e14), gap / F.col("slope")).otherwise(0.0)
         moved = saved(_with_source(state, sums).withColumn("move", F.coalesce(move, F.lit(0.0))), "tilts")
         # Rounded, so that the order in which a sum was taken doesn't show in the mix.
-        state = moved.withColumn("tilt", F.round(F.col("tilt") + F.col("move"), 9)).drop("taken", "slope", "move")
-        if not moved.where("move <> 0").take(1):
+        tilt = F.round(F.col("tilt") + F.col("move"), 9)
+        state = moved.withColumn("tilt", tilt).drop("taken", "slope", "move")
+        if not moved.where((F.col("move") != 0) & (tilt != F.col("tilt"))).take(1):
             return state
 
 
-def _with_source(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Inner join on ``source``, null being a source too."""
-    right = right.withColumnRenamed("source", "source2")
-    return left.join(right, F.col("source").eqNullSafe(F.col("source2"))).drop("source2")
+def _with_source(left: DataFrame, right: DataFrame, salts: int = 1) -> DataFrame:
+    """Inner join on ``source``, null being a source too.
+
+    ``right`` has few rows per source.  With ``salts`` above 1 a source's rows of ``left`` go to so many places.
+    """
+    left = left.withColumn("salt", F.monotonically_increasing_id() % salts)
+    right = right.withColumnRenamed("source", "source2").withColumn("salt2", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    same = F.col("source").eqNullSafe(F.col("source2")) & (F.col("salt") == F.col("salt2"))
+    return left.join(right, same).drop("source2", "salt", "salt2")
 
 
 def _rounded(docs: DataFrame) -> DataFrame:
@@ -128,7 +134,7 @@ def _closer(docs: DataFrame) -> DataFrame:
     docs = saved(docs, "copies")
     gaps = docs.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
     room = F.when(F.col("gap") > 0, F.col("copies") < MOST_COPIES).otherwise(F.col("copies") > 0)
-    open_ = _with_source(docs.where("size > 0"), gaps).where(room & (F.col("size") <= F.abs("gap")))
+    open_ = _with_source(docs.where("size > 0"), gaps, SALTS).where(room & (F.col("size") <= F.abs("gap")))
     # One entry per distinct size.
     sizes = F.struct("size", "n", F.abs("gap").alias("gap"))
     counts = open_.groupBy("source", "size", "gap").agg(F.count("*").alias("n")).groupBy("source").agg(
@@ -149,7 +155,7 @@ def _closer(docs: DataFrame) -> DataFrame:
     # With the largest number as a fixed limit, each task passes on only so many documents of a size.
     place = F.row_number().over(W.partitionBy("source", "size").orderBy(F.xxhash64("doc_id"), "doc_id", "row"))
     first = open_.select("row", "doc_id", "source", "size").withColumn("place", place).where(F.col("place") <= most)
-    rows = _with_source(first, changes).where("size = wanted and place <= n").select("row", "more")
+    rows = _with_source(first, changes, SALTS).where("size = wanted and place <= n").select("row", "more")
     return docs.join(rows, "row", "left").withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0)))
 
 
@@ -166,9 +172,9 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float
     sizes = saved(rows.groupBy("source", "size").agg(F.count("*").alias("n")), "size-counts")
     targets = source_targets(sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")), weights, share)
     tilts = balanced_tilts(sizes, targets)
-    rated = _with_source(rows, tilts).select("doc_id", "source", "size", "target", _rate().alias("rate"))
+    rated = _with_source(rows, tilts, SALTS).select("doc_id", "source", "size", "target", _rate().alias("rate"))
     taken = _closer(_rounded(rated))
-    return _with_source(taken, tilts.select("source", "source_size")).select(
+    return _with_source(taken, tilts.select("source", "source_size"), SALTS).select(
         "doc_id",
         "source",
         "size",

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termclick.llm import mixing as M
 from termclick.llm import nearest as A
@@ -46,6 +47,17 @@ def test_mix_comes_near_its_targets(spark):
     assert sorted(map(str, M.mixed(docs.repartition(7)).collect())) == sorted(map(str, mix))
 
 
+@pytest.mark.parametrize("share", [0.3, 1.0, 1.9])
+def test_one_long_document_among_many_empty_ones_is_balanced(spark, share):
+    """Sizes a million times the mean must not keep the steps from ending."""
+    sizes = spark.createDataFrame([("a", 0, 10**6), ("a", 997, 1), ("b", 1, 10**6), ("b", 10**6, 1)], "source string, size bigint, n bigint")
+    targets = spark.createDataFrame([("a", 997, 997 * share), ("b", 2 * 10**6, 2e6 * share)], "source string, source_size bigint, target double")
+    tilts = M.balanced_tilts(sizes, targets)
+    taken = M._with_source(sizes, tilts, 4).groupBy("source", "target").agg(F.sum(F.col("n") * F.col("size") * M._rate()).alias("taken"))
+    for row in taken.collect():
+        assert row["taken"] == pytest.approx(row["target"], rel=1e-3)
+
+
 def test_empty_mix(spark):
     assert M.mixed(spark.createDataFrame([], "doc_id bigint, text string, source string")).collect() == []
 

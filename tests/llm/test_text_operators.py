@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import pytest
 import sentencepiece
@@ -303,6 +304,14 @@ def test_contexts_lead_to_unknown_identifiers(spark):
     assert got[9] == got[10] == got[11] == []
 
 
+def test_long_runs_of_digits_are_read_once():
+    text = "1" * 1_000_000 + " 10.1.2.3 x1.2.3.4.5"
+    started = time.perf_counter()
+    spans = [s for s in P.known_spans(text) if s[0] == "ip"]
+    assert [text[s:e] for _, s, e in spans] == ["10.1.2.3", "1.2.3.4"]
+    assert time.perf_counter() - started < 20
+
+
 # Quality
 
 
