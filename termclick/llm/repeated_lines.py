@@ -163,7 +163,7 @@ def _runs(line: np.ndarray, words: np.ndarray, limit: np.ndarray, min_words: int
 def _merged_spans(rows: DataFrame) -> DataFrame:
     """``key, spans``: the union of each document's spans, as disjoint ones in order.
 
-    Stored, so that Spark knows its size and need not shuffle texts to join them with few spans.
+    They grow with the corpus, so they are joined by sorting at every size and never sent to all tasks.
     """
 
     def added(spans: Column, span: Column) -> Column:
@@ -175,7 +175,7 @@ def _merged_spans(rows: DataFrame) -> DataFrame:
     found = F.sort_array(F.collect_set(F.struct("start", "end")))
     none = F.array().cast("array<struct<start:int,end:int>>")
     merged = rows.groupBy(*DOCUMENT).agg(found.alias("spans")).select("*", F.aggregate("spans", none, added).alias("merged"))
-    return saved(merged.select(F.struct(*DOCUMENT).alias("key"), F.col("merged").alias("spans")), "spans")
+    return merged.select(F.struct(*DOCUMENT).alias("key"), F.col("merged").alias("spans")).hint("merge")
 
 
 def document_runs(docs: DataFrame, key: list[Column], min_words: int) -> DataFrame:
