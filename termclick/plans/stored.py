@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termclick.operators import clicks as C
-from termclick.operators import graph, quality, sessions, terms
+from termclick.operators import bursts, graph, pairs, quality, sessions, suggestions, terms
 from termclick.operators.clustering import document_clusters as _document_clusters
 from termclick.plans import incremental, jobs
 from termclick.session import checkpoint_dir
@@ -108,6 +108,11 @@ def doc_freq_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return terms.doc_freq_quantiles(records(spark, folder))
 
 
+def term_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Word pairs that stand next to each other far more often than by chance in the stored archives."""
+    return pairs.term_pairs(records(spark, folder))
+
+
 def document_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return _document_clusters(records(spark, folder))
 
@@ -231,6 +236,11 @@ def related_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return graph.related_hosts(counts(spark, folder))
 
 
+def keyword_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each host ten queries without clicks there that suit it, learnt from the stored clicks."""
+    return suggestions.keyword_suggestions(counts(spark, folder))
+
+
 def click_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.click_graph_components(counts(spark, folder))
 
@@ -239,6 +249,17 @@ def approx_distinct_queries_per_host(spark: SparkSession, folder: str) -> DataFr
     return C.approx_distinct_queries_per_host(clicks(spark, folder))
 
 
+def bursts_of_lines(log: DataFrame) -> DataFrame:
+    """Traffic bursts in click log lines; a line delivered repeatedly counts once."""
+    once = log.select("log_file", "line_no", "line").distinct()
+    return bursts.traffic_bursts(C.parsed_clicks(once, on_malformed=C.DROP))
+
+
+def traffic_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host the periods with far more clicks than usual in the stored click log."""
+    return bursts_of_lines(lines(spark, folder))
+
+
 def click_log_validation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.click_log_validation(lines(spark, folder))
 
