@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from termclick.functions.clicks import click_time_of, host_of, line_field
 from termclick.functions.text import crawl_of
 from termclick.operators import clicks as C
+from termclick.operators.phrases import PhraseIndex, phrase_counts, phrase_documents, phrase_index, queries_with_terms
 from termclick.operators.search import search, search_index
 from termclick.operators.terms import document_frequency
 from termclick.session import checkpoint_dir
@@ -203,6 +204,23 @@ def search_results_job(spark: SparkSession, records: DataFrame, queries: DataFra
     return spark.read.schema(results.schema).parquet(target)
 
 
+def phrase_search_job(spark: SparkSession, records: DataFrame, queries: DataFrame, positions_path: str, found_path: str) -> DataFrame:
+    """Index where every word stands, then find each distinct query there word for word: ``query, documents, occurrences``.
+
+    The word positions are written to ``positions_path`` and can answer later phrases. The documents in which each
+    query of two or more terms occurs go to ``found_path``.
+    """
+    require_new_output(spark, positions_path, found_path)
+    index = phrase_index(records)
+    index.positions.write.parquet(positions_path)
+    index = PhraseIndex(spark.read.schema(index.positions.schema).parquet(positions_path), index.terms)
+    queries = saved(queries.select("query").distinct(), "queries")
+    phrases = queries_with_terms(queries).where("size(phrase) > 1").select("phrase").distinct()
+    found = phrase_documents(index, phrases)
+    found.write.parquet(found_path)
+    return phrase_counts(index, queries, spark.read.schema(found.schema).parquet(found_path))
+
+
 def click_log_ingest(spark: SparkSession, lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Parse click log lines into a typed parquet click table; malformed lines go to ``quarantine``.
 

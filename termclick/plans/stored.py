@@ -31,6 +31,13 @@ def new_output_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as a table in a new folder and read it back."""
+    target = new_output_folder(rows.sparkSession, name)
+    rows.write.parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
 # ---------------------------------------------------------------------------
 # Archives and terms
 
@@ -123,8 +130,9 @@ def archive_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def damaged_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the list of damaged records as a quarantine table; return it read back."""
     data, index = archive_tables(spark, folder)
-    return quality.damaged_records(data, index)
+    return _written(quality.damaged_records(data, index), "damaged-records")
 
 
 def archive_to_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,6 +146,12 @@ def search_results_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.search_results_job(spark, records(spark, folder), queries, new_output_folder(spark, "search-results"))
 
 
+def phrase_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Count where each clicked query stands word for word in the stored archives."""
+    target, queries = new_output_folder(spark, "phrases"), parse_clicks(spark, folder).select("query")
+    return jobs.phrase_search_job(spark, records(spark, folder), queries, target + "-positions", target + "-found")
+
+
 # ---------------------------------------------------------------------------
 # Click logs
 
@@ -164,7 +178,8 @@ def parse_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_click_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return C.malformed_click_lines(lines(spark, folder))
+    """Write the malformed lines as a quarantine table; return it read back."""
+    return _written(C.malformed_click_lines(lines(spark, folder)), "malformed-lines")
 
 
 def click_hosts(spark: SparkSession, folder: str) -> DataFrame:
