@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termclick.operators import clicks as C
-from termclick.operators import bursts, graph, pairs, quality, sessions, suggestions, terms
+from termclick.operators import bursts, graph, pairs, quality, sessions, spelling, suggestions, terms
 from termclick.operators.clustering import document_clusters as _document_clusters
 from termclick.plans import incremental, jobs
 from termclick.session import checkpoint_dir
@@ -256,6 +256,11 @@ def keyword_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions.keyword_suggestions(counts(spark, folder))
 
 
+def query_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """For each misspelt query of the stored click log the most clicked one that is spelt almost the same."""
+    return spelling.query_corrections(clicks(spark, folder))
+
+
 def click_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.click_graph_components(counts(spark, folder))
 
@@ -323,6 +328,11 @@ def query_reformulations(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.query_reformulations(sessions.user_clicks(read_table(spark, folder, USER_CLICK_LOG)))
 
 
+def frequent_query_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of queries that many visits in the stored user click log go through."""
+    return sessions.frequent_query_sequences(sessions.user_clicks(read_table(spark, folder, USER_CLICK_LOG)))
+
+
 def best_query_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the stored click log batch by batch (by ingestion time); return the final best queries."""
     return incremental.best_query_incremental(spark, lines(spark, folder), new_output_folder(spark, "best"))
