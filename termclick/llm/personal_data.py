@@ -19,9 +19,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # A word with digits that may identify someone; the lexical pattern is the two words before it.
-NUMBERED = re.compile(r"(?<!\S)[^\s0-9]{0,30}[0-9]\S*")
-BEFORE = re.compile(r"(\S+)\s+(\S+)\s+\Z")
-CONTEXT = 80  # characters in which the words before a candidate are looked for
+NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -62,8 +60,16 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _pattern(text: str, start: int) -> str | None:
-    before = BEFORE.search(text, max(0, start - CONTEXT), start)
-    return " ".join(before.groups()).lower() if before else None
+    """The two words before ``start``, lower-cased; null where fewer stand there or a word runs up to it."""
+    if not text[max(0, start - 1) : start].isspace():
+        return None
+    width = 80
+    while True:  # mostly once; wide spacing and long words take a longer look back
+        low = max(0, start - width)
+        words = text[low:start].rsplit(None, 2)
+        if len(words) == 3 or low == 0:
+            return " ".join(words[-2:]).lower() if len(words) > 1 else None
+        width *= 4
 
 
 def extracted(docs: DataFrame) -> DataFrame:

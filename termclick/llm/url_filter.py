@@ -68,21 +68,29 @@ def _reversed(links: DataFrame) -> DataFrame:
     )
 
 
-def personalised_rank(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 8) -> DataFrame:
-    """``host, rank``: PageRank that restarts at the seeds (``host, weight``) only."""
+def personalised_rank(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``host, rank``: PageRank that restarts at the seeds (``host, weight``) only.
+
+    Runs until every host that links lead to has a rank and all ranks together change by less than ``tolerance``.
+    """
     total = seeds.agg(F.sum("weight").alias("total"))
     # One row: the sum of all weights.
     start = saved(seeds.join(F.broadcast(total)).select("host", (F.col("weight") / F.col("total")).alias("rank")), "seeds")
-    rank = start
-    for step in range(1, steps + 1):
-        moved = links.join(rank, F.col("src") == F.col("host")).select(
-            F.col("dst").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank")
-        )
-        restart = start.select("host", F.col("rank") * (1 - damping))
-        rank = moved.union(restart).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if step % 4 == 0:
-            rank = saved(rank, "ranks")
-    return rank
+    rank, reached = start, -1
+    while True:
+        before = rank.select("host", F.col("rank").alias("before"))
+        for _ in range(4):
+            moved = links.join(rank, F.col("src") == F.col("host")).select(
+                F.col("dst").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank")
+            )
+            restart = start.select("host", F.col("rank") * (1 - damping))
+            rank = moved.union(restart).groupBy("host").agg(F.sum("rank").alias("rank"))
+        rank = saved(rank, "ranks")
+        change = F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("before", F.lit(0.0)))
+        moved_by, hosts = rank.join(before, "host", "full").agg(F.sum(change), F.count("*")).first()
+        if hosts == reached and (moved_by or 0.0) < tolerance or not hosts:
+            return rank
+        reached = hosts
 
 
 def judged_urls(pages: DataFrame, rules=RULES, threshold: float = 1.0) -> DataFrame:

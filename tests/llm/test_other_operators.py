@@ -89,6 +89,13 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert got == {"bad.com": "block", "farm.net": "block", "far.net": "block", "fine.org": "allow", "good.net": "allow"}
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    rows = [("http://bad.com/de/1", None), ("http://h0.net/", '<a href="http://bad.com/de/1">')]
+    rows += [(f"http://h{i}.net/", f'<a href="http://h{i - 1}.net/">') for i in range(1, 20)]
+    got = {r["host"]: r["verdict"] for r in U.judged_urls(pages(spark, rows)).collect()}
+    assert len(got) == 21 and set(got.values()) == {"block"}
+
+
 def test_no_pages(spark):
     assert U.judged_urls(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
 

@@ -280,6 +280,37 @@ def test_tokens_without_form_are_reported_when_live(spark):
     assert [len(r["spans"]) for r in alone] == [1, 0] and all(not r["spans"] for r in spread)
 
 
+def test_secrets_equal_plain_patterns(spark):
+    r = random.Random(3)
+    parts = ["token", "=", ": ", "'", "AKIA", "ABCDEF0123456789", "0123456789abcdef", "abcdef", "é😀", " ", "Zk3-Qp9xLm2Vt7Rb5Nc8Wd4", "api_KEY", "-"]
+    texts = ["".join(r.choices(parts, k=r.randrange(30))) for _ in range(400)]
+    got = {x["doc_id"]: [(s["start"], s["order"], s["end"]) for s in x["spans"]] for x in S.secrets(table(spark, texts), 400, 400).collect()}
+    for i, text in enumerate(texts):
+        base = [
+            (m.start(), order, m.end())
+            for order, (pattern, least) in enumerate(S.KINDS.values())
+            for m in re.finditer(pattern, text)
+            if len(m[1] if least else m[0]) >= least
+        ]
+        mixed = [(m.start(), 3, m.end()) for m in re.finditer(S.MIXED, text)]
+        apart = [m for m in mixed if not any(b[0] < m[2] and m[0] < b[2] for b in base)]
+        assert got[i] == sorted(base + apart), text
+
+
+def test_very_many_secrets_in_one_text(spark):
+    n = 100_000
+    text = " ".join(f"{i:024x}" for i in range(n))
+    started = time.perf_counter()
+    found = S.secrets(table(spark, [text])).selectExpr("size(spans) n", "spans[size(spans) - 1].end last").first()
+    assert tuple(found) == (n, len(text)) and time.perf_counter() - started < 60
+
+
+def test_examples_copied_within_one_source_are_not_live(spark):
+    texts = ["AKIA" + "EXAMPLE0" * 2] * 11 + ["AKIA" + "EXAMPLE1" * 2]
+    live = {r["doc_id"]: r["spans"][0]["live"] for r in S.secrets(table(spark, texts, lambda i: "s")).collect()}
+    assert [live[i] for i in range(12)] == [False] * 11 + [True]
+
+
 @pytest.mark.parametrize(
     "text, spans",
     [
@@ -304,6 +335,13 @@ def test_contexts_lead_to_unknown_identifiers(spark):
     assert got[9] == got[10] == got[11] == []
 
 
+def test_contexts_reach_over_wide_spacing_and_long_words(spark):
+    gap, name = " " * 300, "u" * 60 + "7"
+    texts = [f"please call{gap}number +1 555 010 {1000 + i}" for i in range(8)] + [f"{'x' * 500}please call number {name}", f"call number {name}", f"please  call\tnumber {name}"]
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in P.personal_data(table(spark, texts)).collect()}
+    assert [got[i][-1][0] for i in (8, 9, 10)] == ["context"] * 3 and got[10] == [("context", 20, 20 + len(name))]
+
+
 def test_long_runs_of_digits_are_read_once():
     text = "1" * 1_000_000 + " 10.1.2.3 x1.2.3.4.5"
     started = time.perf_counter()
