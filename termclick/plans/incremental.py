@@ -2,7 +2,9 @@
 
 Every run adds one folder with its own counts and the record of what it
 applied.  The folder joins the store by a single move, so a stop before it
-leaves the store as it was, and counts are summed when they are read.
+leaves the store as it was, and counts are summed when they are read.  Once a
+store holds more than ``MOST_RUNS`` folders, they are merged into one with a
+single row for each key.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from termclick.functions.text import distinct_term_array
 from termclick.operators import clicks as C
 from termclick.operators.components import saved
-from termclick.plans.batches import read_parts
 from termclick.plans.jobs import move_folder
 from termclick.sources.archive import DEFAULT_BYTES_PER_TASK, check_indexes, read_archive
 
@@ -25,6 +26,7 @@ COUNTS_SCHEMA = "host string, query string, clicks bigint"
 BEST_SCHEMA = "host string, query string, clicks bigint, host_clicks bigint"
 DELIVERIES_SCHEMA = "log_file string, ingested_at timestamp_ntz"
 MALFORMED_SCHEMA = "log_file string, line_no bigint, line string"
+MOST_RUNS = 20
 
 
 def document_frequency_incremental(
@@ -61,7 +63,9 @@ def document_frequency_incremental(
         record = pending.select("path").join(per_archive, "path", "left").na.fill(0, ["documents", "added"])
         record.write.parquet(f"{draft}/archives")
         _add_run(spark, draft, store)
-    return _runs(spark, store, "terms", TERMS_SCHEMA).groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"))
+        if len(live_runs(spark, store)) > MOST_RUNS:
+            merge_term_runs(spark, store)
+    return _summed_terms(spark, store)
 
 
 def applied_archives(spark: SparkSession, store: str) -> DataFrame:
@@ -78,9 +82,59 @@ def _add_run(spark: SparkSession, draft: str, store: str) -> None:
     move_folder(spark, draft, f"{store.rstrip('/')}/runs/{uuid.uuid4().hex}")
 
 
+def live_runs(spark: SparkSession, store: str) -> list[str]:
+    """The names of the runs that make up a store: all but those merged into another."""
+    folder = f"{store.rstrip('/')}/runs"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = {f.getPath().getName() for f in files.globStatus(path(f"{folder}/*")) or []}
+    merged = [f.getPath().toString() for f in files.globStatus(path(f"{folder}/*/merged")) or []]
+    if merged:
+        names -= {row["run"] for row in spark.read.schema("run string").parquet(*merged).collect()}
+    return sorted(names)
+
+
 def _runs(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
     """One part of all runs that a store holds; empty before the first."""
-    return read_parts(spark, f"{store.rstrip('/')}/runs", schema, f"*/{part}")
+    paths = [f"{store.rstrip('/')}/runs/{name}/{part}" for name in live_runs(spark, store)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_term_runs(spark: SparkSession, store: str) -> list[str]:
+    """Merge the runs of a term table into one with a row for each term; see :func:`_merge_runs`."""
+    return _merge_runs(spark, store, {"terms": _summed_terms(spark, store), "archives": applied_archives(spark, store)})
+
+
+def merge_click_runs(spark: SparkSession, store: str) -> list[str]:
+    """Merge the runs of a best-query store into one with a row for each host and query; see :func:`_merge_runs`."""
+    parts = {
+        "deliveries": _runs(spark, store, "deliveries", DELIVERIES_SCHEMA),
+        "malformed": malformed_lines(spark, store),
+        "counts": latest_counts(spark, store),
+        "best": _latest_best(spark, store),
+    }
+    return _merge_runs(spark, store, parts)
+
+
+def _merge_runs(spark: SparkSession, store: str, parts: dict[str, DataFrame]) -> list[str]:
+    """Put ``parts`` in the place of all runs and return the names of the runs that no longer count.
+
+    The new run names those it replaces and joins the store by one move, so readers see either the old runs or the new
+    one.  The old folders stay, for readers that began earlier, and may be deleted later.  A store takes one writer at a time.
+    """
+    old = live_runs(spark, store)
+    if len(old) < 2:
+        return []
+    draft = _draft(store)
+    for name, rows in parts.items():
+        rows.write.parquet(f"{draft}/{name}")
+    spark.createDataFrame([(name,) for name in old], "run string").coalesce(1).write.parquet(f"{draft}/merged")
+    _add_run(spark, draft, store)
+    return old
+
+
+def _summed_terms(spark: SparkSession, store: str) -> DataFrame:
+    return _runs(spark, store, "terms", TERMS_SCHEMA).groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"))
 
 
 def best_query_incremental(spark: SparkSession, lines: DataFrame, store: str, min_clicks: int = 1) -> DataFrame:
@@ -108,9 +162,14 @@ def best_query_incremental(spark: SparkSession, lines: DataFrame, store: str, mi
         totals = touched.groupBy("host").agg(F.sum("clicks").alias("host_clicks"))
         C.best_query_per_host(touched).join(totals, "host").write.parquet(f"{draft}/best")
         _add_run(spark, draft, store)
-    latest = F.max_by(F.struct("query", "clicks"), "host_clicks").alias("best")
-    best = _runs(spark, store, "best", BEST_SCHEMA).groupBy("host").agg(latest).select("host", "best.*")
-    return C.filter_min_clicks(best, min_clicks)
+        if len(live_runs(spark, store)) > MOST_RUNS:
+            merge_click_runs(spark, store)
+    return C.filter_min_clicks(_latest_best(spark, store).drop("host_clicks"), min_clicks)
+
+
+def _latest_best(spark: SparkSession, store: str) -> DataFrame:
+    latest = F.max_by(F.struct("query", "clicks", "host_clicks"), "host_clicks").alias("best")
+    return _runs(spark, store, "best", BEST_SCHEMA).groupBy("host").agg(latest).select("host", "best.*")
 
 
 def _summed(counts: DataFrame) -> DataFrame:

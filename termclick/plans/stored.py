@@ -305,7 +305,7 @@ def click_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_frequency_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the stored archives crawl by crawl to a new term table; return the final table."""
+    """Apply the stored archives to a new term table; return the table."""
     data, index = archive_tables(spark, folder)
     return incremental.document_frequency_incremental(spark, data, index, new_output_folder(spark, "terms"))
 
@@ -334,5 +334,5 @@ def frequent_query_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_query_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the stored click log batch by batch (by ingestion time); return the final best queries."""
+    """Apply the stored click log to a new store of counts; return the best queries."""
     return incremental.best_query_incremental(spark, lines(spark, folder), new_output_folder(spark, "best"))

@@ -93,3 +93,29 @@ def test_archives_that_join_an_applied_crawl_are_counted_once(spark, tmp_path):
             ("1-01/a.z", 3, 4),
             ("1-03/b.z", 2, 3),
         ]
+
+
+def test_merged_runs_hold_one_row_for_each_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_RUNS", 2)
+    data, index = archive_tables(spark, ARCHIVES)
+    terms, clicks = str(tmp_path / "terms"), str(tmp_path / "clicks")
+    for n in range(1, 4):  # one archive more each time; the third run makes the store merge
+        some = archive_tables(spark, dict(list(ARCHIVES.items())[:n]))
+        got = rows(incremental.document_frequency_incremental(spark, *some, terms))
+        assert got == rows(document_frequency(read_archive(*some)))
+        assert len(incremental.live_runs(spark, terms)) == (n if n < 3 else 1)
+    stored = incremental._runs(spark, terms, "terms", incremental.TERMS_SCHEMA)
+    assert rows(stored) == got and incremental.merge_term_runs(spark, terms) == []
+    assert rows(incremental.document_frequency_incremental(spark, data, index, terms)) == got
+    assert incremental.applied_archives(spark, terms).count() == 3
+
+    # Made-up click log rows, a file for each run; in the last one another query becomes the best.
+    schema = "log_file string, line_no bigint, line string, ingested_at timestamp_ntz"
+    raw = [("f1", 1, "pear\thttp://a.test/", None), ("f2", 1, "broken line", None), ("f3", 1, "fig\thttp://a.test/", None), ("f4", 1, "fig\thttp://a.test/", None)]
+    for n in range(1, 5):
+        lines = spark.createDataFrame(raw[:n], schema)
+        counts = C.host_query_clicks(C.parsed_clicks(lines, on_malformed=C.DROP))
+        assert rows(incremental.best_query_incremental(spark, lines, clicks)) == rows(C.best_query_per_host(counts))
+        assert rows(incremental.latest_counts(spark, clicks)) == rows(counts)
+    assert len(incremental.live_runs(spark, clicks)) == 2
+    assert incremental.malformed_lines(spark, clicks).count() == 1
