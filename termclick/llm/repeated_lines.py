@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from termclick.operators.components import saved
 
-DOCUMENT = ["doc", "version"]
 SPACES = np.array([chr(i).isspace() for i in range(0x3002)])  # no white space from U+3001 on
 TEXT_AT_ONCE, LINES_AT_ONCE = 4 << 20, 2 << 20  # bytes of text and of line hashes that a task works on together
 BASE = 0x9E3779B97F4A7C17
@@ -53,19 +52,17 @@ def split_lines(text: str) -> list[str]:
     return [text[s:e] for s, e in zip(cuts, cuts[1:])]
 
 
-def _document(docs: DataFrame) -> list[Column]:
-    """The id, and a number that tells apart the texts of rows sharing an id.
-
-    Where no rows share one, which is looked up first, the number is always zero and takes no room in shuffles.
-    """
-    shared = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return [F.col("doc_id").alias("doc"), (F.xxhash64("text") if shared else F.lit(0).cast("long")).alias("version")]
+def _document(docs: DataFrame) -> Column:
+    """What tells documents apart: the id, if every row has one of its own, else the id and a hash of the text."""
+    ids = docs.groupBy("doc_id").count()
+    unique = ids.where("count > 1 or doc_id is null").isEmpty()
+    return (F.col("doc_id") if unique else F.struct("doc_id", F.xxhash64("text").alias("version"))).alias("doc")
 
 
 def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Parts of batches with about ``size`` bytes in their third column."""
+    """Parts of batches with about ``size`` bytes in their second column."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy().astype(np.int64)
+        lengths = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
         part = np.cumsum(lengths) // size
         first = np.flatnonzero(np.diff(part, prepend=-1))
         for start, end in zip(first, [*first[1:], batch.num_rows]):
@@ -124,14 +121,14 @@ def _marks(line: np.ndarray, words: np.ndarray, ends: np.ndarray, min_words: int
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[first], np.arange(len(ends))), pa.int32()), values)
 
 
-def _marked_lines(docs: DataFrame, key: list[Column], min_words: int) -> DataFrame:
-    """``doc, version, lines, words, marks``: per document the packed hashes and word numbers of its lines, and :func:`_marks`."""
+def _marked_lines(docs: DataFrame, key: Column, min_words: int) -> DataFrame:
+    """``doc, lines, words, marks``: per document the packed hashes and word numbers of its lines, and :func:`_marks`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
         for batch in _slices(batches, TEXT_AT_ONCE):
             lines, words = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
-            for value in batch.column(2):
+            for value in batch.column(1):
                 text = value.as_py() or ""
                 starts, ends, counts = line_places(text)
                 hashes = [digest(text[s:e]) for s, e in zip(starts.tolist(), ends.tolist())]
@@ -140,11 +137,11 @@ def _marked_lines(docs: DataFrame, key: list[Column], min_words: int) -> DataFra
             ends = np.cumsum([len(x) for x in lines])
             marks = _marks(np.concatenate(lines), np.concatenate(words), ends, min_words)
             packed = [pa.array([x.tobytes() for x in part[1:]], pa.binary()) for part in (lines, words)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *packed, marks], names=[*DOCUMENT, "lines", "words", "marks"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *packed, marks], names=["doc", "lines", "words", "marks"])
 
-    texts = docs.select(*key, "text")
+    texts = docs.select(key, "text")
     added = "lines binary, words binary, marks array<struct<mark:bigint,start:int,end:int>>"
-    return saved(texts.mapInArrow(run, T.StructType([*texts.schema.fields[:2], *T.StructType.fromDDL(added)])), "lines")
+    return saved(texts.mapInArrow(run, T.StructType([texts.schema["doc"], *T.StructType.fromDDL(added)])), "lines")
 
 
 def _runs(line: np.ndarray, words: np.ndarray, limit: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,7 +158,7 @@ def _runs(line: np.ndarray, words: np.ndarray, limit: np.ndarray, min_words: int
 
 
 def _merged_spans(rows: DataFrame) -> DataFrame:
-    """``key, spans``: the union of each document's spans, as disjoint ones in order.
+    """``doc, spans``: the union of each document's spans, as disjoint ones in order, stored.
 
     They grow with the corpus, so they are joined by sorting at every size and never sent to all tasks.
     """
@@ -174,30 +171,30 @@ def _merged_spans(rows: DataFrame) -> DataFrame:
 
     found = F.sort_array(F.collect_set(F.struct("start", "end")))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    merged = rows.groupBy(*DOCUMENT).agg(found.alias("spans")).select("*", F.aggregate("spans", none, added).alias("merged"))
-    return merged.select(F.struct(*DOCUMENT).alias("key"), F.col("merged").alias("spans")).hint("merge")
+    merged = rows.groupBy("doc").agg(found.alias("found")).select("doc", F.aggregate("found", none, added).alias("spans"))
+    return saved(merged, "spans").hint("merge")
 
 
-def document_runs(docs: DataFrame, key: list[Column], min_words: int) -> DataFrame:
-    """``doc, version, start, end, run``: line spans of at least ``min_words`` words that may have a copy, with a hash.
+def document_runs(docs: DataFrame, key: Column, min_words: int) -> DataFrame:
+    """``doc, start, end, run, again``: line spans of at least ``min_words`` words that may have a copy, with a hash.
 
-    Spans are left out where no run can have a copy, because its mark has none.
+    ``again`` marks copies of an earlier run in the same document.  Spans are left out where no run can have a
+    copy, because its mark has none.
     """
     stored = _marked_lines(docs, key, min_words)
-    marks = stored.select(*DOCUMENT, F.inline("marks"))
+    marks = stored.select("doc", F.inline("marks"))
     shared = saved(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "marks")
-    spans = _merged_spans(marks.join(shared, "mark"))
-    open_ = stored.drop("marks").join(spans, F.struct(*DOCUMENT).eqNullSafe(F.col("key"))).drop("key")
+    open_ = stored.drop("marks").join(_merged_spans(marks.join(shared, "mark")), "doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, LINES_AT_ONCE):
-            line = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint64)
-            words = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.int32)
-            ends = np.cumsum([0, *(len(x.as_buffer()) // 8 for x in batch.column(2))])
+            line = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64)
+            words = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int32)
+            ends = np.cumsum([0, *(len(x.as_buffer()) // 8 for x in batch.column(1))])
             # The end of the open stretch that a line is in; the line's own place outside of any.
             covered = np.zeros(len(line) + 1, np.int64)
-            found = batch.column(4).flatten()
-            of = np.repeat(ends[:-1], batch.column(4).value_lengths().to_numpy())
+            found = batch.column(3).flatten()
+            of = np.repeat(ends[:-1], batch.column(3).value_lengths().to_numpy())
             np.add.at(covered, found.field("start").to_numpy() + of, 1)
             np.add.at(covered, found.field("end").to_numpy() + of, -1)
             closed = np.cumsum(covered) <= 0
@@ -205,25 +202,30 @@ def document_runs(docs: DataFrame, key: list[Column], min_words: int) -> DataFra
             places, doc = np.arange(len(line)), np.repeat(np.arange(batch.num_rows), np.diff(ends))
             limit = np.minimum(closed_at[np.searchsorted(closed_at, places)], ends[1:][doc])
             start, end, hashes = _runs(line, words, limit, min_words)
-            own = pa.array(doc[start])
+            # Runs come in document order, so a stable sort leaves a document's equal runs together, the first one first.
+            order = np.argsort(hashes, kind="stable")
+            again = np.zeros(len(order), bool)
+            again[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(doc[start[order]]) == 0)
             columns = [pa.array((x - ends[doc[start]]).astype(np.int32)) for x in (start, end)]
-            names = [*DOCUMENT, "start", "end", "run"]
-            yield pa.RecordBatch.from_arrays([*(c.take(own) for c in batch.columns[:2]), *columns, pa.array(hashes)], names=names)
+            columns = [batch.column(0).take(pa.array(doc[start])), *columns, pa.array(hashes), pa.array(again)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "start", "end", "run", "again"])
 
-    schema = T.StructType([*stored.schema.fields[:2], *T.StructType.fromDDL("start int, end int, run bigint")])
+    schema = T.StructType([stored.schema["doc"], *T.StructType.fromDDL("start int, end int, run bigint, again boolean")])
     return saved(open_.mapInArrow(run, schema), "runs")
 
 
-def repeated_runs(docs: DataFrame, key: list[Column], min_words: int = 30) -> DataFrame:
-    """``doc, version, start, end``: line spans that repeat at least ``min_words`` words of earlier text.
+def repeated_runs(docs: DataFrame, key: Column, min_words: int = 30) -> DataFrame:
+    """``doc, start, end``: line spans that repeat at least ``min_words`` words of earlier text.
 
     Runs are equal if their hashes are.  Of equal runs the first one in document order
     stays, the others are returned.  Spans overlap: together they are the maximal repeated runs.
     """
-    runs, place = document_runs(docs, key, min_words), F.struct(*DOCUMENT, "start")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    runs = document_runs(docs, key, min_words)
+    within, once = runs.where("again"), runs.where("not again").drop("again")
+    first = once.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     # Stored, so that the join can split a run with very many copies.
-    return runs.join(saved(first, "first-runs"), "run").where(place > F.col("first")).select(*DOCUMENT, "start", "end")
+    later = once.join(saved(first.drop("last"), "first-runs"), "run").where("doc > first")
+    return later.select("doc", "start", "end").union(within.select("doc", "start", "end"))
 
 
 def without_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
@@ -237,10 +239,9 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """
     docs = docs.drop("n_removed")
     names, at, width = docs.columns, docs.columns.index("text"), len(docs.columns)
-    doc, version = key = _document(docs)
+    key = _document(docs)
     runs = _merged_spans(repeated_runs(docs, key, min_words))
-    rows = docs.select(F.struct(*names).alias("row"), F.struct(doc, version).alias("own"))
-    edits = rows.join(runs, F.col("own").eqNullSafe(F.col("key")), "left").select("row.*", "spans")
+    edits = docs.select(F.struct(*names).alias("row"), key).join(runs, "doc", "left").select("row.*", "spans")
 
     def edited(text: str, spans: list[dict]) -> tuple[str, int]:
         lines, kept, end = split_lines(text), [], 0
