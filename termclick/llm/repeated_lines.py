@@ -15,19 +15,23 @@ from pyspark.sql import types as T
 from termclick.operators.components import saved
 
 SPACES = np.array([chr(i).isspace() for i in range(0x3002)])  # no white space from U+3001 on
-TEXT_AT_ONCE, LINES_AT_ONCE = 4 << 20, 2 << 20  # bytes of text and of line hashes that a task works on together
+TEXT_AT_ONCE, LINES_AT_ONCE = 1 << 20, 2 << 20  # bytes of text and of line hashes that a task works on together
 BASE = 0x9E3779B97F4A7C17
+POWERS, INVERSES = (np.cumprod(np.full(1 << 16, x, np.uint64)) for x in (BASE, pow(BASE, -1, 1 << 64)))
 CHOSEN = np.uint32(1 << 30)  # a quarter of all 32-bit numbers lie below
 
 
-def line_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where the lines of a text start and end, without white space around them, and their numbers of words.
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def line_places(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the lines of a text, given as code points, start and end, without white space around them, and their numbers of words.
 
     A line ends with the word before a line break, at the end of a sentence, and after about every
-    fourth word, chosen by its last letters.  So copies of a passage are cut alike from their first
+    fourth word, chosen by its last three letters.  So copies of a passage are cut alike from their first
     few words on, wherever in a sentence they start.
     """
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     space = SPACES[np.minimum(codes, len(SPACES) - 1)]
     edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
@@ -35,8 +39,8 @@ def line_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return starts, ends, starts
     last = codes[ends - 1]
     mixed = last * np.uint32(0x9E3779B1)
-    mixed += codes[np.maximum(ends - 2, 0)] * np.uint32(0x85EBCA77)
-    mixed += codes[np.maximum(ends - 3, 0)] * np.uint32(0xC2B2AE3D)
+    mixed += codes[np.maximum(ends - 2, starts)] * np.uint32(0x85EBCA77)
+    mixed += codes[np.maximum(ends - 3, starts)] * np.uint32(0xC2B2AE3D)
     final = (mixed < CHOSEN) | (last == ord(".")) | (last == ord("!")) | (last == ord("?"))
     before = np.searchsorted(starts, np.flatnonzero(codes == ord("\n"))) - 1
     final[before[before >= 0]] = True
@@ -46,9 +50,32 @@ def line_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[first], ends[at], at - first + 1
 
 
+def line_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each line: its code points weighted by powers of an odd number, summed and mixed.
+
+    Lines too long for the stored powers are hashed by themselves.
+    """
+    hashes, at = np.zeros(len(starts), np.uint64), 0
+    while at < len(starts):
+        offset = starts[at]
+        upto = max(at + 1, int(np.searchsorted(ends, offset + len(POWERS), "right")))
+        part = codes[offset : ends[upto - 1]]
+        if len(part) > len(POWERS):
+            hashes[at] = xxhash.xxh64_intdigest(part.tobytes())
+        else:
+            sums = np.append(np.uint64(0), np.cumsum(part * POWERS[: len(part)], dtype=np.uint64))
+            first, last = starts[at:upto] - offset, ends[at:upto] - offset
+            hashes[at:upto] = (sums[last] - sums[first]) * INVERSES[first]
+        at = upto
+    hashes += (ends - starts).astype(np.uint64)
+    for shift in (32, 29):
+        hashes = (hashes ^ (hashes >> np.uint64(shift))) * np.uint64(BASE)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def split_lines(text: str) -> list[str]:
     """The lines of a text with the white space after them; joined, they are the text again."""
-    cuts = [0, *line_places(text)[0][1:].tolist(), len(text)]
+    cuts = [0, *line_places(_codes(text))[0][1:].tolist(), len(text)]
     return [text[s:e] for s, e in zip(cuts, cuts[1:])]
 
 
@@ -125,18 +152,15 @@ def _marked_lines(docs: DataFrame, key: Column, min_words: int) -> DataFrame:
     """``doc, lines, words, marks``: per document the packed hashes and word numbers of its lines, and :func:`_marks`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh64_intdigest
         for batch in _slices(batches, TEXT_AT_ONCE):
-            lines, words = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
-            for value in batch.column(1):
-                text = value.as_py() or ""
-                starts, ends, counts = line_places(text)
-                hashes = [digest(text[s:e]) for s, e in zip(starts.tolist(), ends.tolist())]
-                lines.append(np.array(hashes, np.uint64))
-                words.append(counts.astype(np.int32))
-            ends = np.cumsum([len(x) for x in lines])
-            marks = _marks(np.concatenate(lines), np.concatenate(words), ends, min_words)
-            packed = [pa.array([x.tobytes() for x in part[1:]], pa.binary()) for part in (lines, words)]
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            codes = _codes("\n".join(texts))  # a line break ends a line, so no line spans two texts
+            starts, ends, words = line_places(codes)
+            lines = line_hashes(codes, starts, ends)
+            places = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+            marks = _marks(lines, words, places, min_words)
+            cuts = list(zip(places.tolist(), places[1:].tolist()))
+            packed = [pa.array([x[s:e].tobytes() for s, e in cuts], pa.binary()) for x in (lines, words.astype(np.int32))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *packed, marks], names=["doc", "lines", "words", "marks"])
 
     texts = docs.select(key, "text")
@@ -157,22 +181,13 @@ def _runs(line: np.ndarray, words: np.ndarray, limit: np.ndarray, min_words: int
     return start, end, ((sums[end] - sums[start]) * inverse[start]).view(np.int64)
 
 
-def _merged_spans(rows: DataFrame) -> DataFrame:
-    """``doc, spans``: the union of each document's spans, as disjoint ones in order, stored.
+def _spans(rows: DataFrame) -> DataFrame:
+    """``doc, spans``: each document's spans in order, stored.
 
     They grow with the corpus, so they are joined by sorting at every size and never sent to all tasks.
     """
-
-    def added(spans: Column, span: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        joined = F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(longer))
-        return F.when(last["end"] >= span["start"], joined).otherwise(F.concat(spans, F.array(span)))
-
-    found = F.sort_array(F.collect_set(F.struct("start", "end")))
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    merged = rows.groupBy("doc").agg(found.alias("found")).select("doc", F.aggregate("found", none, added).alias("spans"))
-    return saved(merged, "spans").hint("merge")
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    return saved(rows.groupBy("doc").agg(spans), "spans").hint("merge")
 
 
 def document_runs(docs: DataFrame, key: Column, min_words: int) -> DataFrame:
@@ -184,7 +199,7 @@ def document_runs(docs: DataFrame, key: Column, min_words: int) -> DataFrame:
     stored = _marked_lines(docs, key, min_words)
     marks = stored.select("doc", F.inline("marks"))
     shared = saved(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "marks")
-    open_ = stored.drop("marks").join(_merged_spans(marks.join(shared, "mark")), "doc")
+    open_ = stored.drop("marks").join(_spans(marks.join(shared, "mark")), "doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, LINES_AT_ONCE):
@@ -240,7 +255,7 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 30) -> DataFrame:
     docs = docs.drop("n_removed")
     names, at, width = docs.columns, docs.columns.index("text"), len(docs.columns)
     key = _document(docs)
-    runs = _merged_spans(repeated_runs(docs, key, min_words))
+    runs = _spans(repeated_runs(docs, key, min_words))
     edits = docs.select(F.struct(*names).alias("row"), key).join(runs, "doc", "left").select("row.*", "spans")
 
     def edited(text: str, spans: list[dict]) -> tuple[str, int]:

@@ -7,6 +7,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 import sentencepiece
 import xxhash
@@ -193,11 +194,11 @@ def test_text_index_finds_all_places():
 def plain_lines(text):
     """Lines end at line breaks, after sentences and after words whose last letters have a small hash."""
     lines, line = [], ""
-    for m in re.finditer(r"\s*\S+(\s*)", text):
+    for m in re.finditer(r"\s*(\S+)(\s*)", text):
         line += m[0]
-        a, b, c = (ord(text[max(m.start(1) - i, 0)]) for i in (1, 2, 3))
+        a, b, c = (ord(m[1][-min(i, len(m[1]))]) for i in (1, 2, 3))
         small = (a * 0x9E3779B1 + b * 0x85EBCA77 + c * 0xC2B2AE3D) % 2**32 < 2**30
-        if small or chr(a) in ".!?" or "\n" in m[1]:
+        if small or chr(a) in ".!?" or "\n" in m[2]:
             lines.append(line)
             line = ""
     return [*lines, line] if line else lines
@@ -384,3 +385,13 @@ def test_quality_without_labels_is_undecided(spark):
 )
 def test_empty_tables_give_empty_results(spark, run):
     assert run(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_line_hashes_depend_on_the_line_alone():
+    long = "x" * 70_000  # longer than the stored powers
+    lines = ["a b", "a c", "b a", "a", "a\0", "\0a", long, long + "y", "a b", long]
+    text = " ".join(lines)
+    ends = np.cumsum([len(x) + 1 for x in lines]) - 1
+    hashes = L.line_hashes(np.array([ord(c) for c in text], np.uint32), ends - [len(x) for x in lines], ends)
+    assert len(set(hashes.tolist())) == len(set(lines))
+    assert hashes[0] == hashes[8] and hashes[6] == hashes[9]
