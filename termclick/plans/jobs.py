@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termclick.functions.clicks import click_time_of, host_of, line_field
+from termclick.functions.clicks import click_time_of, file_hour_of, host_of, hour_of, line_field
 from termclick.functions.text import crawl_of
 from termclick.operators import clicks as C
 from termclick.operators.phrases import PhraseIndex, phrase_counts, phrase_documents, phrase_index, queries_with_terms
@@ -254,6 +254,44 @@ def click_log_ingest(spark: SparkSession, lines: DataFrame, target: str, quarant
     return spark.read.schema(tagged.select(*clicks_cols).schema).parquet(target)
 
 
+def click_log_refile_job(
+    spark: SparkSession, lines: DataFrame, output: str, quarantine: str, target_bytes: int = 100 * 1024 * 1024
+) -> DataFrame:
+    """Rewrite many small click log files as few large ones, each line under the hour it was clicked.
+
+    ``lines`` has ``log_file, line_no, line``; rows equal in all three are one line that was delivered
+    repeatedly, and are written once.  Malformed lines go to the table ``quarantine``, all others unchanged to text files in
+    ``output/clicklog/YYYY-MM-DD/HH``.  The hour is that of the click time or, without one, that of the old file.
+    Lines with neither go to ``output/clicklog/undated/00``.  An hour of B bytes has at most
+    1 + B / ``target_bytes`` files.  Returns the new files read back: ``hour`` (null if undated) and ``line``.
+    """
+    staging = f"{output.rstrip('/')}_staging"
+    require_new_output(spark, output, quarantine, staging)
+    hour = F.coalesce(hour_of(click_time_of(line_field("line", 2))), file_hour_of("log_file")).cast("string")
+    checked = C.with_validity(lines.select("log_file", "line_no", "line").distinct(), "line")
+    once = saved(
+        checked.select(
+            "*",
+            F.coalesce(F.substring(hour, 1, 10), F.lit("undated")).alias("day"),
+            F.coalesce(F.substring(hour, 12, 2), F.lit("00")).alias("hour"),
+        ),
+        "lines",
+    )
+    once.where("not _valid").select("log_file", "line_no", "line").write.parquet(quarantine)
+    valid = once.where("_valid")
+    # One row per hour, so both the join and the list of folders below stay small.
+    sizes = valid.groupBy("day", "hour").agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
+    file = F.pmod(F.xxhash64("log_file", "line_no", "line"), F.ceil(F.col("bytes") / target_bytes))
+    dealt = valid.join(sizes, ["day", "hour"]).select("day", "hour", "line", file.alias("file"))
+    dealt.repartition("day", "hour", "file").drop("file").write.partitionBy("day", "hour").text(staging)
+    for day, hh in sizes.select("day", "hour").collect():
+        move_folder(spark, f"{staging}/day={day}/hour={hh}", f"{staging}/refiled/{day}/{hh}")
+    move_folder(spark, f"{staging}/refiled", f"{output.rstrip('/')}/clicklog")
+    _remove_own_folder(spark, staging)
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(f"{output.rstrip('/')}/clicklog")
+    return text.select(file_hour_of("_metadata.file_path").alias("hour"), F.col("value").alias("line"))
+
+
 def move_folder(spark: SparkSession, src: str, dst: str) -> None:
     """Move a folder to a new place; an absent one becomes an empty folder there."""
     jvm = spark.sparkContext._jvm

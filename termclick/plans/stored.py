@@ -304,6 +304,12 @@ def click_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.click_log_ingest(spark, lines(spark, folder), target, target + "-quarantine")
 
 
+def click_log_refile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the stored click log as few large files by hour; return their lines."""
+    output = new_output_folder(spark, "refiled")
+    return jobs.click_log_refile_job(spark, lines(spark, folder), output, output + "-quarantine")
+
+
 def document_frequency_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the stored archives to a new term table; return the table."""
     data, index = archive_tables(spark, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+from datetime import datetime
 
 import pytest
 from archive_files import archive_tables, encode_archive, write_archive_files
@@ -149,6 +150,45 @@ def test_click_log_ingest_splits_valid_and_quarantined(spark, tmp_path):
     ]
 
 
+def test_refiled_clicks_are_written_once_under_their_hour(spark, tmp_path):
+    # Made-up log lines: repeated deliveries, equal lines at other places, late, undated and malformed ones.
+    old = "logs/2026-11-02/12/node.tsv"
+    timed, late, plain = "a\thttp://a/\t2026-11-02T12:59:59Z", "b\thttp://b/\t2026-11-01T23:00:00Z", "\thttp://c/\r\t\t"
+    log = [(old, 1, timed), (old, 1, timed), (old, 2, timed), (old, 3, late), (old, 4, plain), (old, 5, "bad"), (old, 5, "bad")]
+    log += [(old, 6, None), ("elsewhere.tsv", 1, plain), (None, None, late)]
+    log += [(old, n, f"word{n}\thttp://a/") for n in range(10, 210)]
+    lines = spark.createDataFrame(log, "log_file string, line_no bigint, line string")
+    out, quarantine = str(tmp_path / "out"), str(tmp_path / "quarantine")
+    got = jobs.click_log_refile_job(spark, lines, out, quarantine, target_bytes=1000)
+    noon, night = datetime(2026, 11, 2, 12), datetime(2026, 11, 1, 23)
+    wanted = [(noon, timed), (noon, timed), (night, late), (night, late), (noon, plain), (None, plain)]
+    wanted += [(noon, r[2]) for r in log[10:]]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(wanted, key=repr)
+    assert sorted(spark.read.parquet(quarantine).select("line_no", "line").collect()) == [(5, "bad"), (6, None)]
+
+    assert sorted(os.listdir(tmp_path)) == ["out", "quarantine"]
+    assert sorted(os.listdir(tmp_path / "out/clicklog")) == ["2026-11-01", "2026-11-02", "undated"]
+    size = sum(len(line) + 1 for hour, line in wanted if hour == noon)
+    assert len([f for f in os.listdir(tmp_path / "out/clicklog/2026-11-02/12") if f.endswith(".txt")]) <= 1 + size / 1000
+
+    with pytest.raises(Exception, match="exist"):
+        jobs.click_log_refile_job(spark, lines, out, quarantine + "2")
+    none = jobs.click_log_refile_job(spark, lines.limit(0), out + "2", quarantine + "2")
+    assert none.count() == 0
+
+
+def test_refiling_refiled_clicks_changes_nothing(spark, tmp_path):
+    # Made-up log lines.
+    write_log(str(tmp_path), "in/2026-11-02/12/node.tsv", CLEAN_LOG)
+    write_log(str(tmp_path), "in/2026-11-02/13/node.tsv", CLEAN_LOG)
+    folder, results = str(tmp_path / "in"), []
+    for out in ("first", "second"):
+        lines = read_click_log(spark, folder).withColumnRenamed("value", "line")
+        folder = str(tmp_path / out)
+        results.append(sorted(map(tuple, jobs.click_log_refile_job(spark, lines, folder, folder + "-bad").collect())))
+    assert results[0] == results[1] and len(results[0]) == 2 * len(CLEAN_LOG)
+
+
 def test_line_numbers_survive_files_read_in_many_splits(spark, tmp_path):
     # Made-up log lines; each line names its own number.
     write_log(str(tmp_path), "big.tsv", [f"q{i}\tu{i}" for i in range(1, 2001)])
