@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termclick.operators.components import connected_components, saved
+from termclick.operators.components import connected_components, saved, sorted_side
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 VOTES_AT_ONCE = 65536  # shingle hashes expanded to bits at a time
@@ -75,24 +75,24 @@ def fingerprint_components(fps: DataFrame, radius: int = 4) -> DataFrame:
     masks = F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in covering_masks(radius)])
     keys = fps.select("fp", F.posexplode(masks).alias("tab", "key"))
     shared = keys.groupBy("tab", "key").agg(F.min("fp").alias("pivot"), F.max("fp").alias("top")).where("pivot < top")
-    members = saved(keys.join(shared.drop("top"), ["tab", "key"]), "buckets")
+    members = saved(keys.join(sorted_side(shared.drop("top")), ["tab", "key"]), "buckets")
     stars = members.where("fp <> pivot").where(_near("fp", "pivot", radius)).select("fp", "pivot").distinct()
     first = saved(connected_components(stars), "groups")
 
-    grouped = members.join(first.withColumnRenamed("node", "fp"), "fp", "left").select(
+    grouped = members.join(sorted_side(first.withColumnRenamed("node", "fp")), "fp", "left").select(
         "tab", "key", "fp", F.coalesce("component", "fp").alias("g")
     )
     mixed = grouped.groupBy("tab", "key").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo < hi")
-    open_ = saved(grouped.join(mixed.select("tab", "key"), ["tab", "key"]), "open-buckets")
+    open_ = saved(grouped.join(sorted_side(mixed.select("tab", "key")), ["tab", "key"]), "open-buckets")
     other = open_.select("tab", "key", F.col("fp").alias("fp2"), F.col("g").alias("g2"))
-    links = open_.join(other, ["tab", "key"]).where("g < g2").where(_near("fp", "fp2", radius))
+    links = open_.join(sorted_side(other), ["tab", "key"]).where("g < g2").where(_near("fp", "fp2", radius))
     second = connected_components(links.select("g", "g2").distinct())
 
     known = first.select(F.col("node").alias("fp"), F.col("component").alias("g"))
-    alone = second.select(F.col("node").alias("fp"), F.col("node").alias("g")).join(known, "fp", "left_anti")
+    alone = second.select(F.col("node").alias("fp"), F.col("node").alias("g")).join(sorted_side(known), "fp", "left_anti")
     return (
         known.union(alone)
-        .join(second.withColumnRenamed("node", "g"), "g", "left")
+        .join(sorted_side(second.withColumnRenamed("node", "g")), "g", "left")
         .select("fp", F.coalesce("component", "g").alias("group"))
     )
 
@@ -109,10 +109,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     rows = saved(fingerprints(docs, shingle), "fingerprints")
     firsts = saved(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = saved(fingerprint_components(firsts.select("fp"), radius), "groups")
-    labelled = firsts.join(groups, "fp", "left").withColumn("group", F.coalesce("group", "fp"))
+    labelled = firsts.join(sorted_side(groups), "fp", "left").withColumn("group", F.coalesce("group", "fp"))
     least = labelled.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    names = labelled.join(least, "group").select("fp", "component_id")
-    return rows.join(names, "fp").select(
+    names = labelled.join(sorted_side(least), "group").select("fp", "component_id")
+    return rows.join(sorted_side(names), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

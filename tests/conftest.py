@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from termclick.llm import near_duplicates
+from termclick.operators import components
 from termclick.session import builder
 
 
@@ -27,6 +29,20 @@ def spark() -> SparkSession:
     session.stop()
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of the tables that near-duplicate detection and graph components store while a test runs."""
+    plans, saved = [], components.saved
+
+    def noted(df, name="table"):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, name)
+
+    for module in (components, near_duplicates):
+        monkeypatch.setattr(module, "saved", noted)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")

@@ -52,6 +52,11 @@ def invented_texts(n, seed=3):
 # Near duplicates
 
 
+def test_near_duplicates_send_no_table_to_every_task(spark, stored_plans):
+    N.near_duplicates(table(spark, invented_texts(60))).collect()
+    assert len(stored_plans) > 5 and not [p for p in stored_plans if "BroadcastHashJoin" in p]
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
