@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termclick.operators.components import saved
+from termclick.operators.components import saved, sorted_side
 
 PARTS = 10  # blocks that a query is cut into; any two of them may differ
 MOST_EDITS = 2
@@ -79,9 +79,9 @@ def query_corrections(clicks: DataFrame) -> DataFrame:
     # A correction needs more clicks than another query, so two at least.
     wrong = block_keys(known, own=True).select("key", "id", "clicks")
     right = block_keys(known.where("clicks > 1"), own=False).select("key", F.col("id").alias("right_id"), F.col("clicks").alias("correction_clicks"))
-    met = wrong.join(right, "key").where("correction_clicks > clicks").select("id", "right_id").distinct()
+    met = wrong.join(sorted_side(right), "key").where("correction_clicks > clicks").select("id", "right_id").distinct()
     texts = known.select(F.col("id").alias("right_id"), F.col("query").alias("correction"), F.col("clicks").alias("correction_clicks"))
-    pairs = met.join(known, "id").join(texts, "right_id")
+    pairs = met.join(sorted_side(known), "id").join(sorted_side(texts), "right_id")
     near = pairs.withColumn("edits", F.levenshtein("query", "correction", MOST_EDITS)).where(
         (F.col("edits") > 0) & (F.col("edits") <= allowed_edits(F.char_length("query")))
     )

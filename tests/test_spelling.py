@@ -58,3 +58,10 @@ def test_very_long_queries_and_no_clicks(spark):
     clicks = [(long,), (long,), (long[:3000] + "z" + long[3001:],)]
     assert [(r["correction_clicks"], r["edits"]) for r in query_corrections(spark.createDataFrame(clicks, "query string")).collect()] == [(2, 1)]
     assert query_corrections(spark.createDataFrame([], "query string")).collect() == []
+
+
+def test_keys_are_never_sent_whole_to_every_task(spark):
+    clicks = spark.createDataFrame([("apple pie",), ("apple pie",), ("aple pie",)], "query string")
+    found = query_corrections(clicks)
+    assert [r["correction"] for r in found.collect()] == ["apple pie"]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
