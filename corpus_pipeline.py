@@ -16,7 +16,7 @@ from termclick.llm.mixing import mixed
 from termclick.llm.near_duplicates import near_duplicates
 from termclick.llm.quality import quality_scores
 from termclick.llm.repeated_lines import without_repeated_runs
-from termclick.operators.components import saved
+from termclick.operators.components import saved, sorted_side
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -47,7 +47,7 @@ def unlike_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     keyed = docs.withColumn("key", key)
     groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first"))
-    kept = keyed.join(first, F.col("key").eqNullSafe(F.col("first")), "left_semi")
+    kept = keyed.join(sorted_side(first), F.col("key").eqNullSafe(F.col("first")), "left_semi")
     return _documents(kept.dropDuplicates(["key"]))
 
 
@@ -65,7 +65,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     mix = mixed(keyed.select(F.col("key").alias("doc_id"), "text", "source"))
     taken = mix.groupBy(F.col("doc_id").alias("taken")).agg(F.sum("copies").alias("copies")).where("copies > 0")
     rows = keyed.dropDuplicates(["key"])
-    return rows.join(taken, F.col("key").eqNullSafe(F.col("taken"))).select(*COLUMNS, "copies")
+    return rows.join(sorted_side(taken), F.col("key").eqNullSafe(F.col("taken"))).select(*COLUMNS, "copies")
 
 
 STAGES = [

@@ -167,3 +167,12 @@ def test_rows_sharing_an_id_are_taken_as_often_as_the_mix_says(spark):
     taken = corpus_pipeline.mixed_sources(spark, pipeline_documents(spark, rows), "").collect()
     words = sum(len(t.split()) for _, t in rows)
     assert abs(sum(x["copies"] * len(x["text"].split()) for x in taken) - 1.5 * words) < 0.01 * words
+
+
+def test_pipeline_sorts_the_tables_that_it_joins(spark):
+    import corpus_pipeline
+
+    docs = pipeline_documents(spark, [(1, "one two"), (2, "three four")])
+    for stage in (corpus_pipeline.unlike_documents, corpus_pipeline.mixed_sources):
+        plan = stage(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+        assert "strategy=merge" in plan.split("Join ", 2)[1].splitlines()[0]
