@@ -50,6 +50,9 @@ MAX_RECORDS_PER_CHUNK = 50_000
 # this many rows / text bytes.
 MAX_ROWS_PER_BATCH = 65_536
 MAX_TEXT_BYTES_PER_BATCH = 32 * 1024 * 1024
+# A task may get all its compressed bytes in one Arrow batch, so more tasks
+# share the archives where one would get more than this.
+MAX_BYTES_AT_ONCE = 32 * 1024 * 1024
 
 STATUS_OK = "ok"
 STATUS_CORRUPT = "corrupt"
@@ -309,7 +312,8 @@ class _RecordBatchBuilder:
         self.cols["record_no"].append(record_no)
         self.cols["offset"].append(offset)
         self.cols["length"].append(length)
-        self.cols["text"].append(text)
+        # Held as UTF-8: a string with a single emoji takes four bytes a letter.
+        self.cols["text"].append(None if text is None else text.encode("utf-8"))
         self.cols["status"].append(status)
         self.cols["inflated"].append(inflated)
         self.text_bytes += inflated or 0
@@ -352,18 +356,13 @@ def _decode_chunk(out: _RecordBatchBuilder, path, first, start, lengths_bin, dat
 def _inflate_chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks that carry their bytes: columns of CHUNK_SCHEMA plus ``data`` and ``file_length``."""
     out = _RecordBatchBuilder()
+    names = ("path", "first_record_no", "start", "lengths", "data", "file_length")
     for batch in batches:
-        b = batch.to_pydict()
+        columns = [batch.column(name) for name in names]
         for i in range(batch.num_rows):
-            yield from _decode_chunk(
-                out,
-                b["path"][i],
-                b["first_record_no"][i],
-                b["start"][i],
-                b["lengths"][i],
-                b["data"][i] or b"",
-                b["file_length"][i],
-            )
+            # One chunk at a time, so that only its bytes are copied.
+            path, first, start, lengths, data, file_length = (column[i].as_py() for column in columns)
+            yield from _decode_chunk(out, path, first, start, lengths, data or b"", file_length)
     yield from out.flush()
 
 
@@ -484,8 +483,10 @@ def _read_archive_with_bytes(
     # chunk, already spread by the scan, and is inflated where it was read,
     # with no shuffle of archive bytes.
     cores = spark.sparkContext.defaultParallelism
-    if largest > bytes_per_task or data_files.rdd.getNumPartitions() < cores:
-        located = located.repartition(_task_count(spark, total, bytes_per_task), "path", "chunk_no")
+    partitions = data_files.rdd.getNumPartitions()
+    if largest > bytes_per_task or partitions < cores or total > partitions * 2 * MAX_BYTES_AT_ONCE:
+        tasks = _task_count(spark, total, min(bytes_per_task, MAX_BYTES_AT_ONCE))
+        located = located.repartition(tasks, "path", "chunk_no")
     return located.mapInArrow(_inflate_chunk_rows, RECORD_SCHEMA)
 
 

@@ -223,3 +223,13 @@ def test_missing_index_is_found_behind_many_empty_ones(spark, tmp_path):
     write_archive_files(str(tmp_path), archives | {"crawl=2026-11-01/zz.z": (data, None)})
     with pytest.raises(MissingIndexError, match="zz.z"):
         read_archive_files(spark, str(tmp_path))
+
+
+def test_more_bytes_are_shared_by_more_tasks(spark, monkeypatch):
+    archives = {f"{i}.z": encode_archive([f"word{i} " * 50]) for i in range(40)}
+    data, index = archive_tables(spark, archives)
+    total = sum(len(d) for d, _ in archives.values())
+    monkeypatch.setattr("termclick.sources.archive.MAX_BYTES_AT_ONCE", total // 20)
+    records = read_archive(data, index)
+    assert records.rdd.getNumPartitions() >= 20
+    assert sorted(r["text"][:6] for r in records.collect()) == sorted(f"word{i} "[:6] for i in range(40))
