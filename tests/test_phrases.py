@@ -6,6 +6,7 @@ import random
 
 import regex
 
+from termclick.operators.phrases import phrase_index
 from termclick.plans import jobs, stored
 
 RECORDS = "path string, record_no bigint, text string, status string"
@@ -47,3 +48,9 @@ def test_stored_queries(spark, odd):
     assert set(found) == {q for q in queries if words(q)}
     some = sorted(found)[::25]
     assert [found[q] for q in some] == plain(texts, some)
+
+
+def test_word_positions_are_stored_once(spark, tmp_path):
+    records = spark.createDataFrame([("p", 0, "once upon a time", "ok")], RECORDS)
+    index = phrase_index(records, str(tmp_path / "index"))
+    assert {f.split("/")[-2] for f in index.positions.inputFiles()} == {"index"}
