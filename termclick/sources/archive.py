@@ -477,14 +477,14 @@ def _read_archive_with_bytes(
         F.lit(b"").cast("binary").alias("data"),
     )
     located = sliced.unionByName(orphans)
-    # Chunks are spread over tasks only when that buys something: when some
-    # file holds more than one task's bytes, or when the files sit in fewer
-    # partitions than the cluster has cores.  Otherwise every file is one
-    # chunk, already spread by the scan, and is inflated where it was read,
-    # with no shuffle of archive bytes.
+    # Chunks are spread over tasks when some file holds more than one task's
+    # bytes, when the files sit in fewer partitions than the cluster has
+    # cores, or when together they hold more than a task may get at once.  The
+    # number of partitions does not tell how the bytes lie in them: a stored
+    # table may keep all its rows in one group, which one task reads whole.
     cores = spark.sparkContext.defaultParallelism
     partitions = data_files.rdd.getNumPartitions()
-    if largest > bytes_per_task or partitions < cores or total > partitions * 2 * MAX_BYTES_AT_ONCE:
+    if largest > bytes_per_task or partitions < cores or total > MAX_BYTES_AT_ONCE:
         tasks = _task_count(spark, total, min(bytes_per_task, MAX_BYTES_AT_ONCE))
         located = located.repartition(tasks, "path", "chunk_no")
     return located.mapInArrow(_inflate_chunk_rows, RECORD_SCHEMA)

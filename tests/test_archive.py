@@ -11,6 +11,7 @@ from archive_files import archive_tables, brute_force_records, encode_archive, w
 from result_rows import rows
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from termclick.operators.terms import document_frequency
 from termclick.sources.archive import (
@@ -233,3 +234,20 @@ def test_more_bytes_are_shared_by_more_tasks(spark, monkeypatch):
     records = read_archive(data, index)
     assert records.rdd.getNumPartitions() >= 20
     assert sorted(r["text"][:6] for r in records.collect()) == sorted(f"word{i} "[:6] for i in range(40))
+
+
+def test_rows_kept_in_one_group_are_shared_by_tasks(spark, tmp_path, monkeypatch):
+    archives = {f"{i}.z": encode_archive([f"word{i} " * 50]) for i in range(40)}
+    data, index = archive_tables(spark, archives)
+    data.coalesce(1).write.parquet(str(tmp_path / "data"))
+    total = sum(len(d) for d, _ in archives.values())
+    monkeypatch.setattr("termclick.sources.archive.MAX_BYTES_AT_ONCE", total // 5)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")  # as many partitions as cores, but one holds all rows
+    try:
+        stored = spark.read.parquet(str(tmp_path / "data"))
+        assert stored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        rows = read_archive(stored, index).select(F.spark_partition_id().alias("task"), "text").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 40 and len({r["task"] for r in rows}) > 1
