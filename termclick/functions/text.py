@@ -36,6 +36,18 @@ def distinct_term_array(text: str | Column) -> Column:
     return F.array_distinct(term_array(text))
 
 
+def term_counts(terms: str) -> Column:
+    """Each distinct term of the sorted array column ``terms`` with how often it stands there: ``array<struct<term, tf>>``.
+
+    ``terms`` must be a column's name: an expression would be worked out again for every term.
+    """
+    size = F.size(terms)
+    places = F.sequence(F.lit(0), size)  # one more than there are terms, which ends the last run
+    starts = F.filter(places, lambda i: (i == 0) | (i == size) | (F.get(terms, i) != F.get(terms, i - 1)))
+    runs = F.zip_with(starts, F.slice(starts, 2, size + 1), lambda a, b: F.struct(F.get(terms, a).alias("term"), (b - a).cast("bigint").alias("tf")))
+    return F.filter(runs, lambda r: r["tf"].isNotNull())
+
+
 def crawl_of(path: str | Column) -> Column:
     """The crawl folder of an archive path: the text after ``crawl=`` up to the next ``/``."""
     return F.regexp_extract(_col(path), r"crawl=([^/]*)", 1)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termclick.functions.text import crawl_of, distinct_term_array, term_array
+from termclick.functions.text import crawl_of, distinct_term_array, term_array, term_counts
 from termclick.operators.components import saved
 
 DOC_KEY = ["path", "record_no"]
@@ -81,7 +81,11 @@ def term_idf(records: DataFrame) -> DataFrame:
     documents are read once; the counts are stored before N is taken from them.
     """
     none = F.array(F.lit(None).cast("string"))
-    found = readable(records).select(F.explode(F.concat(none, distinct_term_array("text"))).alias("term"))
+    return _idf(readable(records).select(F.explode(F.concat(none, distinct_term_array("text"))).alias("term")))
+
+
+def _idf(found: DataFrame) -> DataFrame:
+    """:func:`term_idf` from one row per document and distinct term, null once a document."""
     counts = saved(found.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")), "document-frequency")
     n = counts.where("term is null").select("doc_freq").scalar()
     return counts.where("term is not null").select("term", "doc_freq", F.ln(n / F.col("doc_freq")).alias("idf"))
@@ -90,12 +94,14 @@ def term_idf(records: DataFrame) -> DataFrame:
 def document_tfidf(records: DataFrame) -> DataFrame:
     """Every document's terms with ``tf`` (occurrences) and ``weight = tf * idf``.
 
-    The readable documents are stored once, so that archives are decoded once for both factors.
+    Terms are counted inside each document's row and stored once, for both factors.  The join
+    keeps a task's part of the vocabulary in memory, never the documents' terms, which need no sorting.
     """
-    docs = saved(readable(records).select(*DOC_KEY, "text", "status"), "readable-documents")
-    tf = tokenize(docs).groupBy(*DOC_KEY, "term").agg(F.count(F.lit(1)).alias("tf"))
-    idf = term_idf(docs).select("term", "idf")
-    return tf.join(idf, "term").select(
+    docs = readable(records).select(*DOC_KEY, F.sort_array(term_array("text")).alias("terms"))
+    none = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(1).cast("bigint").alias("tf")))
+    found = saved(docs.select(*DOC_KEY, F.inline(F.concat(none, term_counts("terms")))), "term-counts")
+    idf = _idf(found.select("term")).select("term", "idf").hint("shuffle_hash")
+    return found.where("term is not null").join(idf, "term").select(
         *DOC_KEY, "term", "tf", (F.col("tf") * F.col("idf")).alias("weight")
     )
 
