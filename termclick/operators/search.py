@@ -30,16 +30,23 @@ class SearchIndex:
 
     ``archives``: ``archive, path``, numbered in the order of the paths.  ``terms``: ``term, rarity, most, sure``: the
     factor of the term's rarity, no document's weight is above ``most``, and ``sure`` is reached by as many documents as
-    a query returns.  ``levels``: ``term, level``.  ``blocks``: ``term, level, part, docs``: documents with their weights.
+    a query returns.  ``levels``: ``term, level``.  ``blocks``: ``term, level, part, docs``: documents with their weights,
+    dealt to ``parts`` parts.
     """
 
     archives: DataFrame
     terms: DataFrame
     levels: DataFrame
     blocks: DataFrame
+    parts: int
     results: int
 
 
+def _part(parts: int) -> Column:
+    """The part of a document. Neighbours share one, so that looking some up touches few blocks."""
+    return F.pmod(F.xxhash64("archive", F.floor(F.col("record_no") / 64)), F.lit(parts)).cast("int")
+
+
 def search_index(records: DataFrame, results: int = 10) -> SearchIndex:
     """Index the 'ok' documents of ``records`` for queries that return up to ``results`` documents.
 
@@ -60,10 +67,8 @@ def search_index(records: DataFrame, results: int = 10) -> SearchIndex:
     damping = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * relative)
     weight = (1 + SATURATION) * F.col("times") / (F.col("times") + damping)
     parts = total["n"] // DOCUMENTS_PER_BLOCK + 1
-    # Neighbouring documents share a part, so that looking some up touches few blocks.
-    part = F.pmod(F.xxhash64("archive", F.floor(F.col("record_no") / 64)), F.lit(parts)).cast("int")
     weighted = counts.where("term is not null").join(archives, "path").select("term", *DOCUMENT, weight.alias("weight"))
-    blocks = weighted.groupBy("term", F.floor(F.col("weight") * LEVELS).cast("int").alias("level"), part.alias("part")).agg(
+    blocks = weighted.groupBy("term", F.floor(F.col("weight") * LEVELS).cast("int").alias("level"), _part(parts).alias("part")).agg(
         F.collect_list(F.struct(*DOCUMENT, "weight")).alias("docs")
     )
     blocks = saved(blocks.sortWithinPartitions("term", "level"), "blocks")
@@ -76,7 +81,7 @@ def search_index(records: DataFrame, results: int = 10) -> SearchIndex:
     )
     rarity = F.log1p((F.lit(total["n"]) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     known = saved(ranked.select("term", rarity.alias("rarity"), "most", "sure"), "terms")
-    return SearchIndex(archives, known, sizes.select("term", "level"), blocks, results)
+    return SearchIndex(archives, known, sizes.select("term", "level"), blocks, parts, results)
 
 
 def _query_plan(index: SearchIndex, keys: DataFrame) -> DataFrame:
@@ -116,27 +121,31 @@ def search(index: SearchIndex, queries: DataFrame) -> DataFrame:
     Queries with the same terms are answered once.
     """
     words = F.concat_ws(" ", F.array_sort(distinct_term_array("query")))
-    keyed = saved(queries.select("query", words.alias("key")).where("query is not null and key <> ''").distinct(), "queries")
-    plan = saved(_query_plan(index, keyed.select("key").distinct()), "query-terms")
+    keyed = saved(queries.select("query", words.alias("words")).where("query is not null and words <> ''").distinct(), "queries")
+    numbered = keyed.select("words").distinct().select(F.monotonically_increasing_id().alias("key"), "words")
+    numbered = saved(numbered, "query-numbers")
+    plan = _query_plan(index, numbered.select(F.col("words").alias("key"))).withColumnRenamed("key", "words")
+    plan = saved(plan.join(numbered, "words").drop("words"), "query-terms")
 
     levels = index.levels.withColumnRenamed("level", "own")
-    read = plan.where("leading").join(levels, "term").where("own >= level").select("key", "term", "rarity", "spare", "reach", F.col("own").alias("level"))
-    hits = read.join(index.blocks, ["term", "level"]).select("key", "rarity", "spare", "reach", "part", F.inline("docs"))
-    found = hits.groupBy("key", *DOCUMENT).agg(
-        F.sum(F.col("rarity") * F.col("weight")).alias("score"), *(F.first(c).alias(c) for c in ("part", "spare", "reach"))
-    )
-    found = saved(found, "hits")
+    read = plan.where("leading").join(levels, "term").where("own >= level").select("key", "term", "rarity", F.col("own").alias("level"))
+    hits = read.join(index.blocks, ["term", "level"]).select("key", "rarity", F.inline("docs"))
+    # There are far more hits than anything else, so they move once, as numbers only: all that follows up to the
+    # close ones is done where a query's hits are.  Most can't reach the first results and are dropped before any sorting.
+    hits = hits.select("key", *DOCUMENT, (F.col("rarity") * F.col("weight")).alias("score")).repartition("key")
+    bounds = plan.groupBy("key").agg(F.first("spare").alias("spare"), F.first("reach").alias("reach")).hint("shuffle_hash")
+    found = hits.groupBy("key", *DOCUMENT).agg(F.sum("score").alias("score")).join(bounds, "key").where("score + spare >= reach")
 
     # What the last of the first results has already is more than was sure before.
-    last = _best(found, index.results, F.desc("score")).where(F.col("rank") == index.results).select("key", F.col("score").alias("last"))
-    close = found.join(last, "key", "left").where(
-        F.col("score") + F.col("spare") >= F.greatest("reach", F.coalesce(F.col("last") - SLACK, F.lit(0.0)))
-    )
-    close = saved(close.select("key", *DOCUMENT, "part", "score"), "close-hits")
+    query = W.partitionBy("key")
+    ranked = found.withColumn("rank", F.row_number().over(query.orderBy(F.desc("score"))))
+    last = F.max(F.when(F.col("rank") == index.results, F.col("score"))).over(query)
+    close = ranked.withColumn("last", last).where(F.col("last").isNull() | (F.col("score") + F.col("spare") >= F.col("last") - SLACK))
+    close = saved(close.select("key", *DOCUMENT, _part(index.parts).alias("part"), "score"), "close-hits")
     wanted = close.join(plan.where("not leading").select("key", "term", "rarity"), "key")
     touched = index.blocks.join(wanted.select("term", "part").distinct(), ["term", "part"], "left_semi")
     added = wanted.drop("score").join(touched.select("term", "part", F.inline("docs")), ["term", "part", *DOCUMENT])
     scores = close.select("key", *DOCUMENT, "score").union(added.select("key", *DOCUMENT, F.col("rarity") * F.col("weight")))
     whole = scores.groupBy("key", *DOCUMENT).agg(F.sum("score").alias("score"))
     first = _best(whole, index.results, F.desc(F.round("score", 6)), *DOCUMENT)
-    return keyed.join(first, "key").join(index.archives, "archive").select("query", "rank", "path", "record_no", "score")
+    return keyed.join(numbered, "words").join(first, "key").join(index.archives, "archive").select("query", "rank", "path", "record_no", "score")
