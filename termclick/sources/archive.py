@@ -17,8 +17,8 @@ work is split the same way:
 1. Index files are decoded on the executors, vectorized with numpy inside
    ``mapInArrow`` (no shuffle; the index is about 0.1% of the data).
 2. The same pass cuts every archive into chunks of about ``bytes_per_task``
-   compressed bytes on record boundaries, so one huge archive is read by many
-   tasks, like the original input format's splits.
+   compressed bytes, or ``MAX_BYTES_AT_ONCE`` if that is less, on record boundaries,
+   so one huge archive is read by many tasks, like the original input format's splits.
 3. Chunks are matched to their data by path.  With file input each task reads
    only its byte range from storage; with table input the chunk is cut out of
    the content column by a JVM ``substring``.
@@ -49,10 +49,11 @@ MAX_RECORDS_PER_CHUNK = 50_000
 # Decoded index rows and inflated text are emitted in Arrow batches of at most
 # this many rows / text bytes.
 MAX_ROWS_PER_BATCH = 65_536
-MAX_TEXT_BYTES_PER_BATCH = 32 * 1024 * 1024
-# A task may get all its compressed bytes in one Arrow batch, so more tasks
-# share the archives where one would get more than this.
-MAX_BYTES_AT_ONCE = 32 * 1024 * 1024
+MAX_TEXT_BYTES_PER_BATCH = 4 * 1024 * 1024
+# A task may get all its compressed bytes in one Arrow batch, and a chunk always
+# comes whole.  So no chunk is larger than this (but for a single larger record), and
+# more tasks share the archives where one would get more.
+MAX_BYTES_AT_ONCE = 8 * 1024 * 1024
 
 STATUS_OK = "ok"
 STATUS_CORRUPT = "corrupt"
@@ -429,7 +430,8 @@ def _read_archive_with_bytes(
         F.coalesce(F.sum("length"), F.lit(0)).alias("total"), F.coalesce(F.max("length"), F.lit(0)).alias("largest")
     ).first()
     total, largest = int(sizes["total"]), int(sizes["largest"])
-    chunks = plan_archive_chunks(index_files, bytes_per_task)
+    chunk_bytes = min(bytes_per_task, MAX_BYTES_AT_ONCE)
+    chunks = plan_archive_chunks(index_files, chunk_bytes)
     data = data_files.select("path", F.col("length").alias("file_length"), "content")
     # The chunk table is index-sized; Spark broadcasts it when it is small
     # enough (checked at run time by adaptive execution) and otherwise
@@ -484,9 +486,8 @@ def _read_archive_with_bytes(
     # table may keep all its rows in one group, which one task reads whole.
     cores = spark.sparkContext.defaultParallelism
     partitions = data_files.rdd.getNumPartitions()
-    if largest > bytes_per_task or partitions < cores or total > MAX_BYTES_AT_ONCE:
-        tasks = _task_count(spark, total, min(bytes_per_task, MAX_BYTES_AT_ONCE))
-        located = located.repartition(tasks, "path", "chunk_no")
+    if largest > chunk_bytes or partitions < cores or total > MAX_BYTES_AT_ONCE:
+        located = located.repartition(_task_count(spark, total, chunk_bytes), "path", "chunk_no")
     return located.mapInArrow(_inflate_chunk_rows, RECORD_SCHEMA)
 
 
@@ -564,7 +565,7 @@ def read_archive_file_records(
         for row in absent.toLocalIterator():
             if _confirm_missing_with_filesystem(spark, row["path"]):
                 raise MissingIndexError(f"archive data file has no index: {row['path']}")
-    chunks = plan_archive_chunks(index_files, bytes_per_task)
+    chunks = plan_archive_chunks(index_files, min(bytes_per_task, MAX_BYTES_AT_ONCE))
     sizes = data_files.select("path", F.col("length").alias("file_length"))
     # Records of an index whose data file is absent or empty read as truncated.
     located = chunks.join(sizes, "path", "left").na.fill(0, ["file_length"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import struct
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from archive_files import archive_tables, brute_force_records, encode_archive, write_archive_files
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from termclick.operators.terms import document_frequency
 from termclick.sources.archive import (
     MissingIndexError,
+    _inflate_chunk_rows,
     check_indexes,
     index_summary,
     inflate_record,
@@ -251,3 +253,19 @@ def test_rows_kept_in_one_group_are_shared_by_tasks(spark, tmp_path, monkeypatch
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(rows) == 40 and len({r["task"] for r in rows}) > 1
+
+
+def test_one_large_archive_is_handed_over_in_pieces(spark, monkeypatch):
+    data, index = archive_tables(spark, {"a.z": encode_archive([f"word{i} " * 50 for i in range(40)])})
+    monkeypatch.setattr("termclick.sources.archive.MAX_BYTES_AT_ONCE", 100)
+    rows = read_archive(data, index).select(F.spark_partition_id().alias("task"), "record_no", "text").collect()
+    assert sorted((r["record_no"], r["text"]) for r in rows) == [(i, f"word{i} " * 50) for i in range(40)]
+    assert len({r["task"] for r in rows}) > 1
+
+
+def test_inflated_texts_leave_in_small_batches():
+    data, index = encode_archive(["a" * 1_000_000] * 12)
+    chunk = {"path": "a.z", "first_record_no": 0, "start": 0, "lengths": index, "data": data, "file_length": len(data)}
+    batches = list(_inflate_chunk_rows(iter([pa.RecordBatch.from_pylist([chunk])])))
+    assert sum(b.num_rows for b in batches) == 12
+    assert max(b.nbytes for b in batches) < 6_000_000
